@@ -128,3 +128,70 @@ def lexicon_valence(
 
     scores = F.transform(toks, score)
     return F.aggregate(scores, F.lit(0).cast(SCORE_TYPE), lambda acc, x: (acc + x).cast(SCORE_TYPE))
+
+
+def stopword_list(lexicon: DataFrame) -> list[str]:
+    return [t for t, _, _ in lexicon_rows(lexicon, "stopword")]
+
+
+def lemma_map(lexicon: DataFrame) -> dict[str, str]:
+    return {t: v for t, v, _ in lexicon_rows(lexicon, "lemma") if v is not None}
+
+
+def drop_words(words: Column, stopwords: list[str]) -> Column:
+    """Remove listed words, keeping order and repeats (unlike a set difference)."""
+    stops = literal_array(sorted(set(stopwords)))
+    return F.filter(words, lambda w: ~F.array_contains(stops, w))
+
+
+def clean_title(title: Column, lemmas: dict[str, str], stopwords: list[str]) -> Column:
+    """Title cleaning, in order: lower-case; ASCII punctuation to spaces; lemmatize each word;
+    drop stop words; delete digits; collapse runs of spaces. No final trim; null stays null."""
+    t = F.regexp_replace(F.lower(title), r"\p{Punct}", " ")
+    lm = literal_map(lemmas, "string")
+    words = F.transform(ws_tokens(t), lambda w: F.coalesce(F.try_element_at(lm, w), w))
+    t = F.array_join(drop_words(words, stopwords), " ")
+    t = F.regexp_replace(F.regexp_replace(t, r"\p{Nd}", ""), " {2,}", " ")
+    return F.when(title.isNotNull(), t)
+
+
+def clean_body(text: Column, stopwords: list[str]) -> Column:
+    """Body cleaning, in order: lower-case; delete digits; delete what is neither a word character
+    nor white space; drop stop words; join with single spaces. Null stays null."""
+    t = F.regexp_replace(F.lower(text), r"\p{Nd}", "")
+    t = F.regexp_replace(t, rf"[^\p{{L}}\p{{N}}_{WS}]", "")
+    return F.when(text.isNotNull(), F.array_join(drop_words(ws_tokens(t), stopwords), " "))
+
+
+# A term of the word-count features: a run of two or more word characters.
+TERM = r"[\p{L}\p{N}_]{2,}"
+
+
+def term_list(text: Column, stopwords: list[str]) -> Column:
+    """Lower-cased terms of two or more word characters, stop words dropped, in order."""
+    return drop_words(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM), 0), stopwords)
+
+
+def _strip_accents_batch(s):
+    import unicodedata
+
+    def one(v):
+        if v is None or v.isascii():
+            return v
+        return "".join(ch for ch in unicodedata.normalize("NFD", v) if not unicodedata.combining(ch))
+
+    return s.map(one)
+
+
+def strip_accents(text: Column) -> Column:
+    """Decompose and drop combining marks ('é' to 'e'), in Arrow batches; ASCII passes through."""
+    from pyspark.sql.functions import pandas_udf
+
+    return pandas_udf(_strip_accents_batch, "string")(text)
+
+
+def topic_tokens(clean_text: Column) -> Column:
+    """Token list for topic models: lower-case, no accents, runs of letters of 2 to 15 characters."""
+    plain = strip_accents(F.lower(F.coalesce(clean_text, F.lit(""))))
+    runs = F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0)
+    return F.filter(runs, lambda w: (F.length(w) >= 2) & (F.length(w) <= 15))
