@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.sources.tables import SCHEMAS
 
@@ -39,8 +40,18 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_post_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The post feed from CSV: infer types, drop the scraper columns, settle the column types."""
-    raw = read_csv_inferred(spark, path).drop(*SCRAPER_COLUMNS)
+    """The post feed from CSV: infer types, drop the scraper columns, settle the column types.
+
+    Inference may read a text column whose values all look like times as a timestamp, which
+    would rewrite the text; columns meant as text are therefore read as text, and only the
+    numeric ones keep their inferred types before the final casts.
+    """
+    inferred = read_csv_inferred(spark, path).schema
+    fields = [
+        StructField(f.name, StringType() if POST_FEED_TYPES.get(f.name, "string") == "string" else f.dataType, True)
+        for f in inferred
+    ]
+    raw = _reader(spark).schema(StructType(fields)).csv(path).drop(*SCRAPER_COLUMNS)
     return raw.select(*[F.col(c).cast(t).alias(c) for c, t in POST_FEED_TYPES.items()])
 
 
