@@ -19,13 +19,16 @@ WS = r"\s\p{Z}\x{1c}-\x{1f}\x{85}"
 MAX_INLINE_LOOKUP = 200_000
 
 
-def lexicon_rows(lexicon: DataFrame, kind: str, max_entries: int = MAX_INLINE_LOOKUP) -> list[tuple]:
-    """(term, value, weight) of one lexicon kind, read after checking how many there are."""
-    rows = lexicon.where(F.col("kind") == kind).select("term", "value", "weight").distinct()
+def lexicon_rows(lexicon: DataFrame, kinds: tuple[str, ...], max_entries: int = MAX_INLINE_LOOKUP) -> dict[str, list[tuple]]:
+    """(term, value, weight) rows of the listed lexicon kinds, read after checking how many there are."""
+    rows = lexicon.where(F.col("kind").isin(list(kinds)) & F.col("term").isNotNull()).select("kind", "term", "value", "weight")
     n = rows.count()
     if n > max_entries:
-        raise ValueError(f"lexicon kind {kind!r} has {n} entries, more than {max_entries} can be inlined")
-    return sorted(tuple(r) for r in rows.collect() if r[0] is not None)
+        raise ValueError(f"lexicon kinds {kinds} hold {n} entries, more than {max_entries} can be inlined")
+    out: dict[str, list[tuple]] = {k: [] for k in kinds}
+    for r in rows.distinct().collect():
+        out[r.kind].append((r.term, r.value, r.weight))
+    return {k: sorted(v) for k, v in out.items()}
 
 
 def literal_map(pairs: dict, value_type: str) -> Column:
@@ -85,29 +88,40 @@ BEFORE_BUT, AFTER_BUT = Decimal("0.5"), Decimal("1.5")
 SCORE_TYPE = "decimal(38,12)"
 
 
-def lexicon_valence(
-    clean_text: Column, valence: dict[str, Decimal], boosters: dict[str, Decimal], negators: list[str]
-) -> Column:
-    """Exact lexicon score of one cleaned text, as a decimal.
+def with_lexicon_valence(
+    df: DataFrame,
+    clean_text: str,
+    valence: dict[str, Decimal],
+    boosters: dict[str, Decimal],
+    negators: list[str],
+    out: str = "valence",
+) -> DataFrame:
+    """Add the exact lexicon score of each cleaned text as a decimal column ``out``.
 
     A known word scores its weight w, plus 0.733*sign(w) when it is written in capitals (two or
     more letters) in a text that also has lower case, plus b*sign(w)*f for a booster of weight b
     one, two or three words back (f = 1, 0.95, 0.9); the result flips by -0.74 after a negator in
     those three words. Words before the first 'but' count half and words after it 1.5 times.
+
+    The per-text arrays (words, lower-cased words, whether any word has lower case, the position
+    of 'but') are computed once per row before the per-word pass, so the cost is linear in words.
     """
-    toks = ws_tokens(clean_text)
-    low = F.transform(toks, lambda t: F.lower(t))
     vmap = literal_map(valence, "decimal(6,3)")
     bmap = literal_map(boosters, "decimal(6,3)")
     negs = literal_array(sorted(negators))
-    has_lower = F.exists(toks, lambda t: t.rlike("[a-z]"))
-    but_at = F.array_position(low, "but")
+    staged = df.withColumn("__toks", ws_tokens(F.col(clean_text))).withColumns(
+        {
+            "__low": F.transform(F.col("__toks"), lambda t: F.lower(t)),
+            "__has_lower": F.exists(F.col("__toks"), lambda t: t.rlike("[a-z]")),
+        }
+    ).withColumn("__but", F.array_position(F.col("__low"), "but"))
+    low, has_lower, but_at = F.col("__low"), F.col("__has_lower"), F.col("__but")
 
     def before(i: Column, k: int) -> Column:
         return F.when(i >= k, F.element_at(low, i - k + 1))
 
     def score(t: Column, i: Column) -> Column:
-        w = F.try_element_at(vmap, F.lower(t)).cast(SCORE_TYPE)
+        w = F.try_element_at(vmap, F.element_at(low, i + 1)).cast(SCORE_TYPE)
         sgn = F.when(w > 0, 1).when(w < 0, -1).otherwise(0).cast("decimal(1,0)")
         caps = (F.length(F.regexp_replace(t, "[^A-Z]", "")) >= 2) & ~t.rlike("[a-z]") & has_lower
         s = w + F.when(caps, F.lit(CAPS_BOOST) * sgn).otherwise(F.lit(0))
@@ -124,18 +138,16 @@ def lexicon_valence(
             .when(i + 1 > but_at, s * F.lit(AFTER_BUT))
             .otherwise(s)
         )
-        return F.coalesce(s.cast(SCORE_TYPE), F.lit(0).cast(SCORE_TYPE))
-
-    scores = F.transform(toks, score)
-    return F.aggregate(scores, F.lit(0).cast(SCORE_TYPE), lambda acc, x: (acc + x).cast(SCORE_TYPE))
-
+        return F.when(w.isNull(), F.lit(0).cast(SCORE_TYPE)).otherwise(s.cast(SCORE_TYPE))
 
-def stopword_list(lexicon: DataFrame) -> list[str]:
-    return [t for t, _, _ in lexicon_rows(lexicon, "stopword")]
+    total = F.aggregate(F.transform(F.col("__toks"), score), F.lit(0).cast(SCORE_TYPE), lambda acc, x: (acc + x).cast(SCORE_TYPE))
+    return staged.withColumn(out, total).drop("__toks", "__low", "__has_lower", "__but")
 
 
-def lemma_map(lexicon: DataFrame) -> dict[str, str]:
-    return {t: v for t, v, _ in lexicon_rows(lexicon, "lemma") if v is not None}
+def news_lookups(lexicon: DataFrame) -> tuple[list[str], dict[str, str]]:
+    """Stop words and the (form, lemma) map of the news jobs."""
+    rows = lexicon_rows(lexicon, ("stopword", "lemma"))
+    return [t for t, _, _ in rows["stopword"]], {t: v for t, v, _ in rows["lemma"] if v is not None}
 
 
 def drop_words(words: Column, stopwords: list[str]) -> Column:

@@ -1,0 +1,17 @@
+"""Spread CPU-heavy per-row work over all cores when the input arrives in too few splits.
+
+A large table is read in many splits, and then nothing happens here. A small export in one
+unsplittable file would otherwise leave one task doing all the text work while the other cores
+idle; a round-robin repartition of such a small input costs far less than it saves.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

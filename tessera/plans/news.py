@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import clean_body, clean_title, lemma_map, stopword_list, strip_ws, topic_tokens
+from tessera.functions.text import clean_body, clean_title, news_lookups, strip_ws, topic_tokens
 from tessera.operators.profiling import profile_table
 from tessera.operators.ranking import with_global_position
 from tessera.sources.tables import read_table
@@ -123,8 +123,7 @@ class NewsText:
     """Stop words and lemmas of the news jobs, read once from the lexicon table."""
 
     def __init__(self, lexicon: DataFrame):
-        self.stopwords = stopword_list(lexicon)
-        self.lemmas = lemma_map(lexicon)
+        self.stopwords, self.lemmas = news_lookups(lexicon)
 
 
 def cleaned_titles(articles: DataFrame, words: NewsText) -> DataFrame:
