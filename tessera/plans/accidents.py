@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parsing import additive_count, day_month_year
 from tessera.operators.profiling import profile_table
-from tessera.session import table_dir
+from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
 
 NOT_FOUND = "not found"
@@ -160,11 +160,11 @@ def accident_cleaning_job(spark: SparkSession, data_dir: str, skip: int = 61, ou
 
     The reports read the written table, so the raw records are parsed once.
     """
-    path = output or table_dir(spark, "accidents_clean")
-    cleaned_accidents(spark, data_dir, skip).write.mode("overwrite").parquet(path)
+    path = output or new_run_dir(spark, "accidents_clean")
+    cleaned_accidents(spark, data_dir, skip).write.parquet(path)
     cleaned = spark.read.parquet(path)
     for name, report in REPORTS.items():
-        report(cleaned).coalesce(1).write.mode("overwrite").parquet(f"{path}_reports/{name}")
+        report(cleaned).coalesce(1).write.parquet(f"{path}_reports/{name}")
     return cleaned
 
 

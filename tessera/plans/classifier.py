@@ -29,7 +29,7 @@ from tessera.plans.news import (
     news_text,
     with_parsed_dates,
 )
-from tessera.session import new_run_dir, table_dir
+from tessera.session import new_run_dir
 
 DATE_PARTS = ["year", "month", "day_of_week"]
 FIELDS = ("title", "body")
@@ -83,9 +83,15 @@ def one_hot_subject(prepared: DataFrame) -> DataFrame:
 
 
 def vocabulary_sizes(prepared: DataFrame) -> dict[str, int]:
-    """Distinct training terms per field: the vocabulary sizes, with no cap."""
+    """Distinct training terms per field: the vocabulary sizes, with no cap (one pass for both)."""
     train = prepared.where(F.col("split") == "train")
-    return {f: train.select(F.explode(f"{f}_terms").alias("t")).distinct().count() for f in FIELDS}
+    fields = train.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"{f}_terms").alias("terms")) for f in FIELDS])
+        ).alias("x")
+    ).select("x.field", F.explode("x.terms").alias("t"))
+    counts = {r.field: r.n for r in fields.distinct().groupBy("field").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {f: counts.get(f, 0) for f in FIELDS}
 
 
 def feature_pipeline(sizes: dict[str, int], c: float, n_train: int) -> Pipeline:
@@ -105,6 +111,7 @@ def feature_pipeline(sizes: dict[str, int], c: float, n_train: int) -> Pipeline:
             elasticNetParam=0.0,
             standardization=False,
             maxIter=100,
+            tol=1e-4,
         ),
     ]
     return Pipeline(stages=stages)
@@ -113,7 +120,7 @@ def feature_pipeline(sizes: dict[str, int], c: float, n_train: int) -> Pipeline:
 def fit_classifier(prepared: DataFrame, c: float = 1.0) -> PipelineModel:
     train = prepared.where(F.col("split") == "train").withColumn("label", F.col("truthful").cast("double")).persist()
     n_train = train.count()
-    model = feature_pipeline(vocabulary_sizes(prepared), c, n_train).fit(train)
+    model = feature_pipeline(vocabulary_sizes(train), c, n_train).fit(train)
     train.unpersist()
     return model
 
@@ -204,7 +211,7 @@ def prepared_articles(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
 
 
 def model_path(spark: SparkSession) -> str:
-    return table_dir(spark, "fake_news_classifier")
+    return new_run_dir(spark, "fake_news_classifier")
 
 
 def fake_news_classifier_job(spark: SparkSession, data_dir: str, c: float = 1.0, export: str | None = None) -> DataFrame:
@@ -212,19 +219,23 @@ def fake_news_classifier_job(spark: SparkSession, data_dir: str, c: float = 1.0,
     prepared = prepared_articles(spark, data_dir).persist()
     model = fit_classifier(prepared, c)
     path = export or model_path(spark)
-    model.write().overwrite().save(path)
+    model.write().save(path)
     preds = predict(model, prepared.where(F.col("split") != "train"))
-    preds.write.mode("overwrite").parquet(f"{path}_predictions")
+    preds.write.parquet(f"{path}_predictions")
     written = spark.read.parquet(f"{path}_predictions")
-    confusion_matrix(written).write.mode("overwrite").parquet(f"{path}_confusion")
+    confusion_matrix(written).write.parquet(f"{path}_confusion")
     metrics = classification_metrics(written)
     prepared.unpersist()
     return metrics
 
 
 def classifier_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on the training rows and label every validation and test article."""
     prepared = prepared_articles(spark, data_dir)
-    return predict(fit_classifier(prepared), prepared.where(F.col("split") != "train"))
+    model = fit_classifier(prepared)
+    path = new_run_dir(spark, "classifier_predictions")
+    predict(model, prepared.where(F.col("split") != "train")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def classification_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_body, clean_title, news_lookups, strip_ws, topic_tokens
+from tessera.operators.parallel import spread_small_input
 from tessera.operators.profiling import profile_table
 from tessera.operators.ranking import with_global_position
 from tessera.sources.tables import read_table
@@ -144,7 +145,9 @@ def body_tokens(fake_news: DataFrame, words: NewsText) -> DataFrame:
 
 
 def labelled_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_and_union(read_table(spark, data_dir, "true_news"), read_table(spark, data_dir, "fake_news"))
+    return spread_small_input(
+        label_and_union(read_table(spark, data_dir, "true_news"), read_table(spark, data_dir, "fake_news"))
+    )
 
 
 def news_text(spark: SparkSession, data_dir: str) -> NewsText:
@@ -208,8 +211,12 @@ def body_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_bodies(labelled_articles(spark, data_dir), news_text(spark, data_dir))
 
 
+def fake_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_small_input(read_table(spark, data_dir, "fake_news"))
+
+
 def body_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return body_tokens(read_table(spark, data_dir, "fake_news"), news_text(spark, data_dir))
+    return body_tokens(fake_articles(spark, data_dir), news_text(spark, data_dir))
 
 
 # ---- reference SQL (DuckDB) --------------------------------------------------------------

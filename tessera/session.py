@@ -52,11 +52,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/tessera/{label}/{uuid.uuid4().hex}"
 
 
-def table_dir(spark: SparkSession, name: str) -> str:
-    """The stable location of a job's output table under the shared folder."""
-    return f"{shared_dir(spark)}/tessera/tables/{name}"
-
-
 def local_file_glob(path: str) -> tuple[str, str | None]:
     """Turn a path to one local file into a glob a file stream can list, plus its base folder.
 

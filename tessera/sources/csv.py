@@ -66,9 +66,9 @@ def read_accident_records_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
-    """Overwrite a headed CSV export, keeping leading and trailing spaces of values."""
+    """Write a headed CSV export to a new folder, keeping leading and trailing spaces of values."""
     (
-        df.write.mode("overwrite")
+        df.write
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
