@@ -88,14 +88,79 @@ BEFORE_BUT, AFTER_BUT = Decimal("0.5"), Decimal("1.5")
 SCORE_TYPE = "decimal(38,12)"
 
 
-def with_lexicon_valence(
-    df: DataFrame,
-    clean_text: str,
-    valence: dict[str, Decimal],
-    boosters: dict[str, Decimal],
-    negators: list[str],
-    out: str = "valence",
-) -> DataFrame:
+SCORING_KINDS = ("valence", "booster", "negator")
+
+
+class WordWeights:
+    """Per-word valence, booster weight and negator flag from the lexicon.
+
+    A lexicon up to ``max_inline`` words is read once and inlined into the plan as literal maps.
+    A larger one stays a table and is joined to the words of the texts instead, so nothing that
+    grows with the lexicon is broadcast or held on the driver.
+    """
+
+    def __init__(self, lexicon: DataFrame, max_inline: int = MAX_INLINE_LOOKUP):
+        kind, w = F.col("kind"), F.col("weight")
+        self.table = (
+            lexicon.where(kind.isin(list(SCORING_KINDS)) & F.col("term").isNotNull())
+            .groupBy("term")
+            .agg(
+                F.max(F.when(kind == "valence", w)).alias("valence"),
+                F.max(F.when(kind == "booster", w)).alias("booster"),
+                F.max(kind == "negator").alias("negator"),
+            )
+        )
+        n = self.table.count()
+        self.inline = None
+        if n <= max_inline:
+            rows = self.table.collect()
+            self.inline = (
+                {r.term: r.valence for r in rows if r.valence is not None},
+                {r.term: r.booster for r in rows if r.booster is not None},
+                sorted(r.term for r in rows if r.negator),
+            )
+
+
+def _weights_inline(staged: DataFrame, weights: WordWeights) -> DataFrame:
+    valence, boosters, negators = weights.inline
+    vmap = literal_map(valence, "decimal(6,3)")
+    bmap = literal_map(boosters, "decimal(6,3)")
+    negs = literal_array(negators)
+    low = F.col("__low")
+    return staged.withColumns(
+        {
+            "__wv": F.transform(low, lambda t: F.try_element_at(vmap, t)),
+            "__wb": F.transform(low, lambda t: F.try_element_at(bmap, t)),
+            "__wn": F.transform(low, lambda t: F.array_contains(negs, t)),
+        }
+    )
+
+
+def _weights_joined(staged: DataFrame, weights: WordWeights) -> DataFrame:
+    """Look words up by joining them to the lexicon table, then regroup the hits per text."""
+    keyed = staged.withColumn("__rid", F.monotonically_increasing_id())
+    words = keyed.select("__rid", F.posexplode("__low").alias("__pos", "__w"))
+    table = weights.table.withColumnRenamed("term", "__w")
+    hits = (
+        words.join(table, "__w")
+        .groupBy("__rid")
+        .agg(F.map_from_entries(F.collect_list(F.struct("__pos", F.struct("valence", "booster", "negator")))).alias("__hits"))
+    )
+    found = keyed.join(hits, "__rid", "left")
+
+    def hit(i: Column) -> Column:
+        return F.try_element_at(F.col("__hits"), i)
+
+    return found.withColumns(
+        {
+            "__wv": F.transform("__low", lambda t, i: hit(i)["valence"].cast("decimal(6,3)")),
+            "__wb": F.transform("__low", lambda t, i: hit(i)["booster"].cast("decimal(6,3)")),
+            "__wn": F.transform("__low", lambda t, i: F.coalesce(hit(i)["negator"], F.lit(False))),
+        }
+    ).drop("__rid", "__hits")
+
+
+def with_lexicon_valence(df: DataFrame, clean_text: str, weights: WordWeights, out: str = "valence") -> DataFrame:
     """Add the exact lexicon score of each cleaned text as a decimal column ``out``.
 
     A known word scores its weight w, plus 0.733*sign(w) when it is written in capitals (two or
@@ -103,34 +168,34 @@ def with_lexicon_valence(
     one, two or three words back (f = 1, 0.95, 0.9); the result flips by -0.74 after a negator in
     those three words. Words before the first 'but' count half and words after it 1.5 times.
 
-    The per-text arrays (words, lower-cased words, whether any word has lower case, the position
-    of 'but') are computed once per row before the per-word pass, so the cost is linear in words.
+    The per-text arrays (words, lower-cased words, per-word weights, whether any word has lower
+    case, the position of 'but') are computed once per row before the per-word pass, so the cost
+    is linear in words.
     """
-    vmap = literal_map(valence, "decimal(6,3)")
-    bmap = literal_map(boosters, "decimal(6,3)")
-    negs = literal_array(sorted(negators))
     staged = df.withColumn("__toks", ws_tokens(F.col(clean_text))).withColumns(
         {
             "__low": F.transform(F.col("__toks"), lambda t: F.lower(t)),
             "__has_lower": F.exists(F.col("__toks"), lambda t: t.rlike("[a-z]")),
         }
     ).withColumn("__but", F.array_position(F.col("__low"), "but"))
-    low, has_lower, but_at = F.col("__low"), F.col("__has_lower"), F.col("__but")
+    staged = _weights_inline(staged, weights) if weights.inline is not None else _weights_joined(staged, weights)
+    wv, wb, wn = F.col("__wv"), F.col("__wb"), F.col("__wn")
+    has_lower, but_at = F.col("__has_lower"), F.col("__but")
 
-    def before(i: Column, k: int) -> Column:
-        return F.when(i >= k, F.element_at(low, i - k + 1))
+    def before(arr: Column, i: Column, k: int) -> Column:
+        return F.when(i >= k, F.element_at(arr, i - k + 1))
 
     def score(t: Column, i: Column) -> Column:
-        w = F.try_element_at(vmap, F.element_at(low, i + 1)).cast(SCORE_TYPE)
+        w = F.element_at(wv, i + 1).cast(SCORE_TYPE)
         sgn = F.when(w > 0, 1).when(w < 0, -1).otherwise(0).cast("decimal(1,0)")
         caps = (F.length(F.regexp_replace(t, "[^A-Z]", "")) >= 2) & ~t.rlike("[a-z]") & has_lower
         s = w + F.when(caps, F.lit(CAPS_BOOST) * sgn).otherwise(F.lit(0))
         for k, f in enumerate(BOOSTER_DECAY, start=1):
-            b = F.coalesce(F.try_element_at(bmap, before(i, k)), F.lit(0).cast("decimal(6,3)"))
+            b = F.coalesce(before(wb, i, k), F.lit(0).cast("decimal(6,3)"))
             s = s + b * sgn * F.lit(f)
         negated = F.lit(False)
         for k in (1, 2, 3):
-            negated = negated | F.coalesce(F.array_contains(negs, before(i, k)), F.lit(False))
+            negated = negated | F.coalesce(before(wn, i, k), F.lit(False))
         s = F.when(negated, s * F.lit(NEGATION_FACTOR)).otherwise(s)
         s = (
             F.when(but_at == 0, s)
@@ -141,7 +206,7 @@ def with_lexicon_valence(
         return F.when(w.isNull(), F.lit(0).cast(SCORE_TYPE)).otherwise(s.cast(SCORE_TYPE))
 
     total = F.aggregate(F.transform(F.col("__toks"), score), F.lit(0).cast(SCORE_TYPE), lambda acc, x: (acc + x).cast(SCORE_TYPE))
-    return staged.withColumn(out, total).drop("__toks", "__low", "__has_lower", "__but")
+    return staged.withColumn(out, total).drop("__toks", "__low", "__has_lower", "__but", "__wv", "__wb", "__wn")
 
 
 def news_lookups(lexicon: DataFrame) -> tuple[list[str], dict[str, str]]:
