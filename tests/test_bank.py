@@ -7,10 +7,12 @@ from tessera.plans import bank
 from tests.oracle import assert_matches_sql
 
 
-def test_customer_features_matches_reference_sql(spark, sf001):
-    df = bank.customer_features_job(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_customer_features_matches_reference_sql(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    df = bank.customer_features_job(spark, d)
     assert df.columns == bank.FEATURE_COLUMNS
-    assert_matches_sql(df, bank.CUSTOMER_FEATURES_SQL, sf001)
+    assert_matches_sql(df, bank.CUSTOMER_FEATURES_SQL, d)
 
 
 def test_customer_features_one_row_per_customer(spark, sf001):
@@ -26,8 +28,10 @@ def test_customer_features_one_row_per_customer(spark, sf001):
         ("customer_transaction_lines_job", bank.CUSTOMER_TRANSACTION_LINES_SQL),
     ],
 )
-def test_bank_queries_match_reference_sql(spark, sf001, name, sql):
-    assert_matches_sql(getattr(bank, name)(spark, sf001), sql, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bank_queries_match_reference_sql(spark, data_root, folder, name, sql):
+    d = f"{data_root}/{folder}"
+    assert_matches_sql(getattr(bank, name)(spark, d), sql, d)
 
 
 def test_transaction_lines_direction_keeps_unmatched(spark):
