@@ -195,6 +195,23 @@ def customer_transaction_lines_job(spark: SparkSession, data_dir: str, direction
     return customer_transaction_lines(*_bank(spark, data_dir), direction=direction)
 
 
+def account_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: transaction counts by direction and type and the signed amount totals.
+
+    The account-grain table the customer features are summed from, for account-level review.
+    Accounts without transactions are absent; null account ids are left out.
+    """
+    act = account_activity(read_table(spark, data_dir, "transactions"))
+    return act.select(
+        "account_id",
+        F.col("n_out").alias("txn_count_out"),
+        F.col("n_in").alias("txn_count_in"),
+        *[F.col(f"n_type_{k}").alias(f"txn_type_{k}") for k in (*IN_TYPES, *OUT_TYPES)],
+        F.coalesce(F.col("sum_neg"), F.lit(0)).cast(MONEY).alias("amount_out"),
+        F.coalesce(F.col("sum_pos"), F.lit(0)).cast(MONEY).alias("amount_in"),
+    )
+
+
 def transaction_column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from tessera.operators.profiling import profile_table
 
@@ -264,6 +281,19 @@ SELECT g.customer_id, g.age,
 FROM ages g LEFT JOIN cnt c USING (customer_id) LEFT JOIN held h USING (customer_id)
 """
 
+ACCOUNT_ACTIVITY_SQL = """
+SELECT account_id,
+       count(*) FILTER (WHERE txn_type >= 3) AS txn_count_out,
+       count(*) FILTER (WHERE txn_type < 3) AS txn_count_in,
+       count(*) FILTER (WHERE txn_type = 0) AS txn_type_0, count(*) FILTER (WHERE txn_type = 1) AS txn_type_1,
+       count(*) FILTER (WHERE txn_type = 2) AS txn_type_2, count(*) FILTER (WHERE txn_type = 3) AS txn_type_3,
+       count(*) FILTER (WHERE txn_type = 4) AS txn_type_4, count(*) FILTER (WHERE txn_type = 5) AS txn_type_5,
+       count(*) FILTER (WHERE txn_type = 6) AS txn_type_6, count(*) FILTER (WHERE txn_type = 7) AS txn_type_7,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(15,2)) AS amount_out,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(15,2)) AS amount_in
+FROM transactions WHERE account_id IS NOT NULL GROUP BY account_id
+"""
+
 CUSTOMER_AGE_SQL = """
 SELECT customer_id,
        CAST(year(DATE '2025-02-28') - year(birth_date)

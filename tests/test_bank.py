@@ -24,6 +24,7 @@ def test_customer_features_one_row_per_customer(spark, sf001):
     "name,sql",
     [
         ("customer_age_job", bank.CUSTOMER_AGE_SQL),
+        ("account_activity_job", bank.ACCOUNT_ACTIVITY_SQL),
         ("customer_account_links_job", bank.CUSTOMER_ACCOUNT_LINKS_SQL),
         ("customer_transaction_lines_job", bank.CUSTOMER_TRANSACTION_LINES_SQL),
     ],
