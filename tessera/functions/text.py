@@ -209,10 +209,22 @@ def with_lexicon_valence(df: DataFrame, clean_text: str, weights: WordWeights, o
     return staged.withColumn(out, total).drop("__toks", "__low", "__has_lower", "__but", "__wv", "__wb", "__wn")
 
 
-def news_lookups(lexicon: DataFrame) -> tuple[list[str], dict[str, str]]:
-    """Stop words and the (form, lemma) map of the news jobs."""
-    rows = lexicon_rows(lexicon, ("stopword", "lemma"))
-    return [t for t, _, _ in rows["stopword"]], {t: v for t, v, _ in rows["lemma"] if v is not None}
+class NewsLookups:
+    """Stop words (always inlined: stop lists are short) and the (form, lemma) dictionary.
+
+    The lemma dictionary is inlined up to ``max_inline`` forms; a larger one stays a table and is
+    joined to the title words instead.
+    """
+
+    def __init__(self, lexicon: DataFrame, max_inline: int = MAX_INLINE_LOOKUP):
+        self.stopwords = [t for t, _, _ in lexicon_rows(lexicon, ("stopword",))["stopword"]]
+        self.lemma_table = (
+            lexicon.where((F.col("kind") == "lemma") & F.col("term").isNotNull() & F.col("value").isNotNull())
+            .groupBy(F.col("term").alias("form"))
+            .agg(F.min("value").alias("lemma"))
+        )
+        n = self.lemma_table.count()
+        self.lemmas = {r.form: r.lemma for r in self.lemma_table.collect()} if n <= max_inline else None
 
 
 def drop_words(words: Column, stopwords: list[str]) -> Column:
@@ -221,15 +233,40 @@ def drop_words(words: Column, stopwords: list[str]) -> Column:
     return F.filter(words, lambda w: ~F.array_contains(stops, w))
 
 
+def title_words(title: Column) -> Column:
+    """Title words before lemmatizing: lower-case, ASCII punctuation to spaces, split on white space."""
+    return ws_tokens(F.regexp_replace(F.lower(title), r"\p{Punct}", " "))
+
+
+def finish_title(title: Column, lemmatized: Column, stopwords: list[str]) -> Column:
+    """Drop stop words, join with spaces, delete digits, collapse runs of spaces; null stays null."""
+    t = F.array_join(drop_words(lemmatized, stopwords), " ")
+    t = F.regexp_replace(F.regexp_replace(t, r"\p{Nd}", ""), " {2,}", " ")
+    return F.when(title.isNotNull(), t)
+
+
 def clean_title(title: Column, lemmas: dict[str, str], stopwords: list[str]) -> Column:
     """Title cleaning, in order: lower-case; ASCII punctuation to spaces; lemmatize each word;
     drop stop words; delete digits; collapse runs of spaces. No final trim; null stays null."""
-    t = F.regexp_replace(F.lower(title), r"\p{Punct}", " ")
     lm = literal_map(lemmas, "string")
-    words = F.transform(ws_tokens(t), lambda w: F.coalesce(F.try_element_at(lm, w), w))
-    t = F.array_join(drop_words(words, stopwords), " ")
-    t = F.regexp_replace(F.regexp_replace(t, r"\p{Nd}", ""), " {2,}", " ")
-    return F.when(title.isNotNull(), t)
+    words = F.transform(title_words(title), lambda w: F.coalesce(F.try_element_at(lm, w), w))
+    return finish_title(title, words, stopwords)
+
+
+def with_clean_title(df: DataFrame, title: str, out: str, lookups: NewsLookups) -> DataFrame:
+    """Add the cleaned title as ``out``: inlined lemmas when they fit, else a join on the words."""
+    if lookups.lemmas is not None:
+        return df.withColumn(out, clean_title(F.col(title), lookups.lemmas, lookups.stopwords))
+    keyed = df.withColumn("__rid", F.monotonically_increasing_id()).withColumn("__words", title_words(F.col(title)))
+    words = keyed.select("__rid", F.posexplode("__words").alias("__pos", "form"))
+    hits = (
+        words.join(lookups.lemma_table, "form")
+        .groupBy("__rid")
+        .agg(F.map_from_entries(F.collect_list(F.struct("__pos", "lemma"))).alias("__lemmas"))
+    )
+    found = keyed.join(hits, "__rid", "left")
+    lemmatized = F.transform("__words", lambda w, i: F.coalesce(F.try_element_at(F.col("__lemmas"), i), w))
+    return found.withColumn(out, finish_title(F.col(title), lemmatized, lookups.stopwords)).drop("__rid", "__words", "__lemmas")
 
 
 def clean_body(text: Column, stopwords: list[str]) -> Column:

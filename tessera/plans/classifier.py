@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import clean_body, clean_title, term_list
+from tessera.functions.text import clean_body, term_list, with_clean_title
 from tessera.plans.news import (
     NewsText,
     assign_split,
@@ -37,12 +37,12 @@ FIELDS = ("title", "body")
 
 def prepare_articles(articles: DataFrame, words: NewsText, seed: int = 42) -> DataFrame:
     """Label-independent preparation: split, cleaned term lists per field, imputed date parts."""
-    dated = impute_dates(with_parsed_dates(articles))
+    dated = with_clean_title(impute_dates(with_parsed_dates(articles)), "title", "clean_title", words)
     return (
         date_features(assign_split(dated, seed))
         .withColumns(
             {
-                "title_terms": term_list(clean_title(F.col("title"), words.lemmas, words.stopwords), words.stopwords),
+                "title_terms": term_list(F.col("clean_title"), words.stopwords),
                 "body_terms": term_list(clean_body(F.col("text"), words.stopwords), words.stopwords),
             }
         )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import clean_body, clean_title, news_lookups, strip_ws, topic_tokens
+from tessera.functions.text import NewsLookups, clean_body, strip_ws, topic_tokens, with_clean_title
 from tessera.operators.parallel import spread_small_input
 from tessera.operators.profiling import profile_table
 from tessera.operators.ranking import with_global_position
@@ -120,15 +120,12 @@ def preview(articles: DataFrame, n: int = 5) -> DataFrame:
     return articles.orderBy("article_id").limit(n)
 
 
-class NewsText:
+class NewsText(NewsLookups):
     """Stop words and lemmas of the news jobs, read once from the lexicon table."""
 
-    def __init__(self, lexicon: DataFrame):
-        self.stopwords, self.lemmas = news_lookups(lexicon)
-
 
 def cleaned_titles(articles: DataFrame, words: NewsText) -> DataFrame:
-    return articles.select("article_id", clean_title(F.col("title"), words.lemmas, words.stopwords).alias("clean_title"))
+    return with_clean_title(articles, "title", "clean_title", words).select("article_id", "clean_title")
 
 
 def cleaned_bodies(articles: DataFrame, words: NewsText) -> DataFrame:

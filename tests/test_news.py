@@ -89,6 +89,16 @@ def test_cleaning_matches_plain_python(spark, data_root, folder):
         assert toks[i] == py_tokens(bodies[i])
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_joined_lemmas_equal_inlined(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    arts = N.labelled_articles(spark, d)
+    lex = N.read_table(spark, d, "lexicon")
+    inlined = {r.article_id: r.clean_title for r in N.cleaned_titles(arts, N.NewsText(lex)).collect()}
+    joined = {r.article_id: r.clean_title for r in N.cleaned_titles(arts, N.NewsText(lex, max_inline=0)).collect()}
+    assert inlined == joined
+
+
 def test_cleaning_examples(spark):
     words = N.NewsText(spark.createDataFrame(
         [("stopword", "the", None, None), ("lemma", "wins", "win", None)],

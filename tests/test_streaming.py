@@ -1,7 +1,6 @@
 """Streams over split copies of the tables must equal the batch jobs, across a restart."""
 
 import pyarrow.parquet as pq
-import pytest
 
 from tessera.plans import bank, posts, store
 from tessera.sources.tables import read_table

@@ -1,6 +1,5 @@
 from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 
 from tessera.plans import classifier as C
