@@ -9,21 +9,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "tessera", master: str | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "tessera", master: str | None = None, shuffle_partitions: int | None = None
+) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect.
 
-    UTC keeps date parsing stable, AQE re-plans joins and coalesces shuffle partitions at run time,
-    and skew-join splitting protects the joins on skewed keys.
+    UTC keeps date parsing stable, AQE re-plans joins and coalesces shuffle partitions at run time
+    towards the advisory size, and skew-join splitting protects the joins on skewed keys. On a
+    large cluster set ``shuffle_partitions`` high (thousands) and let AQE coalesce small stages.
     """
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.files.maxPartitionBytes", "256m")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
