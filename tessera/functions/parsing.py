@@ -22,3 +22,13 @@ def day_month_year(text: Column) -> Column:
     """Parse 'd-MMM-yyyy' with a month name in any case; impossible dates and other text give null."""
     fixed = F.initcap(F.lower(text))
     return F.when(text.rlike(DAY_MON_YEAR), F.try_to_date(fixed, "d-MMM-yyyy"))
+
+
+def weekday_name(d: Column, unknown: str = "Unknown") -> Column:
+    """English weekday name of a date ('Monday' ... 'Sunday'), or ``unknown`` for a null date."""
+    return F.coalesce(F.date_format(d, "EEEE"), F.lit(unknown))
+
+
+def weekday_order(d: Column) -> Column:
+    """1 for Monday to 7 for Sunday."""
+    return (F.weekday(d) + 1).cast("int")

@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import additive_count, day_month_year
+from tessera.functions.parsing import additive_count, day_month_year, weekday_name, weekday_order
 from tessera.operators.profiling import profile_table
 from tessera.session import new_run_dir
 from tessera.sources.tables import read_table
@@ -69,8 +69,8 @@ def fatalities_by_weekday(acc: DataFrame) -> DataFrame:
     dated = acc.where(F.col("date").isNotNull())
     return (
         dated.groupBy(
-            (F.weekday("date") + 1).cast("int").alias("day_order"),
-            F.date_format("date", "EEEE").alias("days_of_the_week"),
+            weekday_order(F.col("date")).alias("day_order"),
+            weekday_name(F.col("date")).alias("days_of_the_week"),
         )
         .agg(F.sum("fatalities").cast("bigint").alias("fatalities"))
     )
