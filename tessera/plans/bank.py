@@ -123,9 +123,19 @@ def customer_features(
 
 
 def customer_account_links(customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each customer with each of its accounts; customers with none keep one row of nulls."""
+    """Each customer with each of its accounts; customers with none keep one row of nulls.
+
+    Some customers hold many accounts, and the preserved side of an outer join cannot be split,
+    so this is an inner join (which adaptive execution may split on a busy customer) plus the
+    customers without accounts, found by an anti join against the distinct holders.
+    """
     acc = accounts.where(F.col("customer_id").isNotNull()).select("customer_id", "account_id", "account_type")
-    return customers.select("customer_id").join(acc, "customer_id", "left")
+    cust = customers.select("customer_id")
+    matched = cust.join(acc, "customer_id")
+    without = cust.join(acc.select("customer_id").distinct(), "customer_id", "left_anti").select(
+        "customer_id", F.lit(None).cast("bigint").alias("account_id"), F.lit(None).cast("int").alias("account_type")
+    )
+    return matched.unionByName(without)
 
 
 # Transaction-side tests for customer_transaction_lines; a null txn_type passes only "all".
