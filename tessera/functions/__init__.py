@@ -1,0 +1 @@
+"""Column expressions for parsing dirty fields and cleaning, tokenizing and scoring text."""

@@ -1,0 +1 @@
+"""Reusable operators: column profiles, global ranking, the ledger fold and input spreading."""

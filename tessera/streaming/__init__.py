@@ -1,0 +1 @@
+"""Streaming versions of the ledger, daily sentiment and customer features, with checkpointed state."""
