@@ -84,3 +84,11 @@ def test_customer_features_stream_equals_batch(spark, sf001, tmp_path):
     want = bank.customer_features(*bank._bank(spark, sf001), as_of=bank.FEATURE_DATE)
     assert got.columns == want.columns
     assert canon_rows(got.collect()) == canon_rows(want.collect())
+
+
+def test_feature_table_before_any_batch_is_all_zero(spark, sf001, tmp_path):
+    customers = read_table(spark, sf001, "customers")
+    accounts = read_table(spark, sf001, "accounts")
+    got = features_stream.current_features(spark, customers, accounts, str(tmp_path / "none"), bank.FEATURE_DATE)
+    assert got.count() == customers.count()
+    assert got.agg({"txn_count_out": "max", "txn_count_in": "max"}).first() == (0, 0)
