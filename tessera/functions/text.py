@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 # White space as Python's str.isspace sees it: ASCII white space, the separators and a few controls.
 WS = r"\s\p{Z}\x{1c}-\x{1f}\x{85}"
-# Lookups inlined into a plan must stay below this many entries.
-MAX_INLINE_LOOKUP = 200_000
+# Lookups inlined into a plan (as literal maps shipped with every task) stay at or below this size.
+MAX_INLINE_LOOKUP = 20_000
 
 
 def lexicon_rows(lexicon: DataFrame, kinds: tuple[str, ...], max_entries: int = MAX_INLINE_LOOKUP) -> dict[str, list[tuple]]:
