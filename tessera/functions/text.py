@@ -73,7 +73,9 @@ def clean_post_text(text: Column, emoji_names: dict[str, str]) -> Column:
     t = F.coalesce(text, F.lit(""))
     t = F.regexp_replace(t, rf"http[^{WS}]*", "")
     t = F.regexp_replace(t, r"@[\p{L}\p{N}_]+", "")
-    t = replace_literals(t, {e: f":{name}:" for e, name in emoji_names.items()})
+    named = replace_literals(t, {e: f":{name}:" for e, name in emoji_names.items()})
+    # When every listed emoji is non-ASCII, ASCII-only texts skip the replacement chain.
+    t = F.when(t.rlike(r"[^\x00-\x7F]"), named).otherwise(t) if all(not e.isascii() for e in emoji_names) else named
     t = F.regexp_replace(t, rf"[^A-Za-z0-9:{WS}]", "")
     return strip_ws(t)
 
