@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tessera.operators.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, ProductState, fold_rows
+from tessera.operators.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, ProductState, ledger_row
 from tessera.plans.store import MONEY, VALIDATED_COLUMNS, validate_movements
 from tessera.session import new_run_dir
 from tessera.sources.tables import table_path
@@ -41,8 +41,7 @@ def _fold_group(key, chunks, state):
     else:
         ps = ProductState()
     rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-    out: dict[str, list] = {c: [] for c in LEDGER_COLUMNS}
-    fold_rows(rows[VALIDATED_COLUMNS].itertuples(index=False, name=None), ps, out, detect_late=True)
+    out = [ledger_row(ps, row, detect_late=True) for row in zip(*(rows[c].tolist() for c in VALIDATED_COLUMNS))]
     state.update(
         (
             ps.present,
@@ -53,7 +52,7 @@ def _fold_group(key, chunks, state):
             ps.last_seq,
         )
     )
-    yield pd.DataFrame(out, columns=LEDGER_COLUMNS)
+    yield pd.DataFrame.from_records(out, columns=LEDGER_COLUMNS)
 
 
 def start_ledger_stream(
