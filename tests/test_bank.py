@@ -67,3 +67,12 @@ def test_hand_worked_features(spark):
     assert one["amount_in_account_type_0"] == Decimal("100.00")
     assert rows[2]["age"] is None and rows[2]["account_count"] == 0
     assert bank.customer_age(customers, "2025-03-01").where("customer_id = 1").first().age == 25
+
+
+@pytest.mark.parametrize("direction,test", [("out", "t.txn_type >= 3"), ("in", "t.txn_type < 3")])
+def test_transaction_lines_by_direction_match_sql(spark, sf001, direction, test):
+    sql = bank.CUSTOMER_TRANSACTION_LINES_SQL.replace(
+        "LEFT JOIN transactions t ON t.account_id = a.account_id",
+        f"LEFT JOIN transactions t ON t.account_id = a.account_id AND {test}",
+    )
+    assert_matches_sql(bank.customer_transaction_lines_job(spark, sf001, direction), sql, sf001)
