@@ -42,12 +42,14 @@ def literal_map(pairs: dict, value_type: str) -> Column:
 
 
 def literal_array(values, element_type: str = "string") -> Column:
+    """A literal array column; an empty typed array when there are no values."""
     if not values:
         return F.array().cast(f"array<{element_type}>")
     return F.array(*[F.lit(v) for v in values]).cast(f"array<{element_type}>")
 
 
 def strip_ws(c: Column) -> Column:
+    """Strip white space (as ``WS`` defines it) from both ends."""
     return F.regexp_replace(c, rf"^[{WS}]+|[{WS}]+$", "")
 
 

@@ -61,6 +61,7 @@ def _total(acc: DataFrame, key: str) -> DataFrame:
 
 
 def fatalities_by_country(acc: DataFrame) -> DataFrame:
+    """Total fatalities per exact country string; rows without a country are left out."""
     return _total(acc, "country")
 
 
@@ -77,6 +78,7 @@ def fatalities_by_weekday(acc: DataFrame) -> DataFrame:
 
 
 def deadliest_weekday(acc: DataFrame) -> DataFrame:
+    """The weekday with the most fatalities; the earliest day wins a tie."""
     return fatalities_by_weekday(acc).orderBy(F.desc("fatalities"), "day_order").limit(1)
 
 
@@ -91,22 +93,27 @@ def _operator_totals(acc: DataFrame) -> DataFrame:
 
 
 def zero_fatality_operator_count(acc: DataFrame) -> DataFrame:
+    """How many operators (the 'not found' placeholder included) total no fatalities."""
     return _operator_totals(acc).agg(F.count_if(F.col("fatalities") == 0).cast("bigint").alias("operators"))
 
 
 def zero_fatality_operators(acc: DataFrame, k: int = 10) -> DataFrame:
+    """The first ``k`` operators, in code-point order, whose accidents caused no deaths."""
     return _operator_totals(acc).where(F.col("fatalities") == 0).select("operator").orderBy("operator").limit(k)
 
 
 def top_countries(acc: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` countries with the most fatalities, ties by name."""
     return fatalities_by_country(acc).orderBy(F.desc("fatalities"), "country").limit(k)
 
 
 def top_aircraft_types(acc: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` aircraft types with the most fatalities (totals above 0), ties by type."""
     return _total(acc, "type").where(F.col("fatalities") > 0).orderBy(F.desc("fatalities"), "type").limit(k)
 
 
 def top_locations(acc: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` known locations with the most fatalities (totals above 0), ties by location."""
     rows = acc.where(F.col("location") != NOT_FOUND)
     return _total(rows, "location").where(F.col("fatalities") > 0).orderBy(F.desc("fatalities"), "location").limit(k)
 
@@ -152,6 +159,7 @@ REPORTS = {
 
 
 def cleaned_accidents(spark: SparkSession, data_dir: str, skip: int = 61) -> DataFrame:
+    """The cleaned accident records of a data folder (not written)."""
     return clean_accidents(read_table(spark, data_dir, "accidents"), skip)
 
 
@@ -169,50 +177,62 @@ def accident_cleaning_job(spark: SparkSession, data_dir: str, skip: int = 61, ou
 
 
 def fatalities_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fatalities per country over the cleaned records."""
     return fatalities_by_country(cleaned_accidents(spark, data_dir))
 
 
 def fatalities_by_weekday_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fatalities per weekday (Monday 1 to Sunday 7) over the cleaned records."""
     return fatalities_by_weekday(cleaned_accidents(spark, data_dir))
 
 
 def deadliest_weekday_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday with the most fatalities."""
     return deadliest_weekday(cleaned_accidents(spark, data_dir))
 
 
 def fatalities_by_year_job(spark: SparkSession, data_dir: str, years: Iterable[int] | None = None) -> DataFrame:
+    """Fatalities per recorded year, optionally only ``years``."""
     return fatalities_by_year(cleaned_accidents(spark, data_dir), years)
 
 
 def zero_fatality_operator_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of operators without fatalities."""
     return zero_fatality_operator_count(cleaned_accidents(spark, data_dir))
 
 
 def zero_fatality_operators_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The first ``k`` operators without fatalities."""
     return zero_fatality_operators(cleaned_accidents(spark, data_dir), k)
 
 
 def top_countries_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Countries with the most fatalities."""
     return top_countries(cleaned_accidents(spark, data_dir), k)
 
 
 def top_aircraft_types_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Aircraft types with the most fatalities."""
     return top_aircraft_types(cleaned_accidents(spark, data_dir), k)
 
 
 def top_locations_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Locations with the most fatalities."""
     return top_locations(cleaned_accidents(spark, data_dir), k)
 
 
 def category_fatality_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of fatalities per merged accident category."""
     return category_fatality_share(cleaned_accidents(spark, data_dir))
 
 
 def country_map_totals_job(spark: SparkSession, data_dir: str, exclude: Iterable[str] = ()) -> DataFrame:
+    """Every listed country with its fatality total, for a map."""
     return country_map_totals(read_table(spark, data_dir, "countries"), cleaned_accidents(spark, data_dir), exclude=exclude)
 
 
 def accident_column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts, types and shape of the raw accident table."""
     return profile_table(read_table(spark, data_dir, "accidents"))
 
 

@@ -193,15 +193,18 @@ def customer_features_job(
 
 
 def customer_age_job(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = FEATURE_DATE) -> DataFrame:
+    """Age of every customer at ``as_of``."""
     return customer_age(read_table(spark, data_dir, "customers"), as_of)
 
 
 def customer_account_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer with each of its accounts."""
     customers, accounts, _ = _bank(spark, data_dir)
     return customer_account_links(customers, accounts)
 
 
 def customer_transaction_lines_job(spark: SparkSession, data_dir: str, direction: str = "all") -> DataFrame:
+    """Customers, their accounts and the transactions passing ``direction``."""
     return customer_transaction_lines(*_bank(spark, data_dir), direction=direction)
 
 
@@ -223,6 +226,7 @@ def account_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts, types and shape of the raw transaction table."""
     from tessera.operators.profiling import profile_table
 
     return profile_table(read_table(spark, data_dir, "transactions"))

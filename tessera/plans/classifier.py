@@ -73,6 +73,7 @@ def subject_indexer() -> StringIndexer:
 
 
 def one_hot_subject(prepared: DataFrame) -> DataFrame:
+    """Each article's subject index among the training subjects, and the number of them."""
     model = subject_indexer().fit(prepared.where(F.col("split") == "train"))
     n = len(model.labels)
     return model.transform(prepared).select(
@@ -219,10 +220,12 @@ def assembled_feature_stats(prepared: DataFrame) -> DataFrame:
 
 
 def prepared_articles(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Labelled articles of a data folder with split, term lists and date parts."""
     return prepare_articles(labelled_articles(spark, data_dir), news_text(spark, data_dir), seed)
 
 
 def model_path(spark: SparkSession) -> str:
+    """A new folder for an exported classifier."""
     return new_run_dir(spark, "fake_news_classifier")
 
 
@@ -251,10 +254,12 @@ def classifier_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 per evaluation split."""
     return classification_metrics(classifier_predictions_job(spark, data_dir)).drop("rows")
 
 
 def confusion_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual-by-predicted counts per evaluation split."""
     return confusion_matrix(classifier_predictions_job(spark, data_dir))
 
 
@@ -273,12 +278,15 @@ def classifier_reload_predict_job(spark: SparkSession, data_dir: str, export: st
 
 
 def title_body_term_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title and body term counts against the training vocabularies."""
     return term_counts(prepared_articles(spark, data_dir))
 
 
 def one_hot_subject_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subject index per article for the one-hot feature."""
     return one_hot_subject(prepared_articles(spark, data_dir))
 
 
 def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, non-zero count and sum of each article's feature vector."""
     return assembled_feature_stats(prepared_articles(spark, data_dir))

@@ -63,6 +63,7 @@ def parse_article_date(text: Column, patterns: tuple[str, ...] = DATE_PATTERNS)
 
 
 def with_parsed_dates(articles: DataFrame) -> DataFrame:
+    """Add parsed_date from the free-text date column."""
     return articles.withColumn("parsed_date", parse_article_date(F.col("date")))
 
 
@@ -96,6 +97,7 @@ def date_features(filled: DataFrame) -> DataFrame:
 
 
 def distinct_subjects(articles: DataFrame) -> DataFrame:
+    """Distinct (truthful, subject) pairs."""
     return articles.select("truthful", "subject").distinct()
 
 
@@ -108,6 +110,7 @@ def unparsed_date_counts(dated: DataFrame) -> DataFrame:
 
 
 def fake_subject_counts(fake_news: DataFrame) -> DataFrame:
+    """Articles per subject, most frequent first; null subjects left out."""
     return (
         fake_news.where(F.col("subject").isNotNull())
         .groupBy("subject")
@@ -117,6 +120,7 @@ def fake_subject_counts(fake_news: DataFrame) -> DataFrame:
 
 
 def preview(articles: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` articles with the smallest ids."""
     return articles.orderBy("article_id").limit(n)
 
 
@@ -125,14 +129,17 @@ class NewsText(NewsLookups):
 
 
 def cleaned_titles(articles: DataFrame, words: NewsText) -> DataFrame:
+    """Cleaned, lemmatized titles per article."""
     return with_clean_title(articles, "title", "clean_title", words).select("article_id", "clean_title")
 
 
 def cleaned_bodies(articles: DataFrame, words: NewsText) -> DataFrame:
+    """Cleaned bodies per article."""
     return articles.select("article_id", clean_body(F.col("text"), words.stopwords).alias("clean_text"))
 
 
 def body_tokens(fake_news: DataFrame, words: NewsText) -> DataFrame:
+    """Topic-model token lists of the cleaned bodies."""
     return fake_news.select(
         "article_id", "subject", topic_tokens(clean_body(F.col("text"), words.stopwords)).alias("tokens")
     )
@@ -142,77 +149,95 @@ def body_tokens(fake_news: DataFrame, words: NewsText) -> DataFrame:
 
 
 def labelled_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both corpora of a data folder, labelled and stacked."""
     return spread_small_input(
         label_and_union(read_table(spark, data_dir, "true_news"), read_table(spark, data_dir, "fake_news"))
     )
 
 
 def news_text(spark: SparkSession, data_dir: str) -> NewsText:
+    """Stop words and lemmas from a data folder's lexicon."""
     return NewsText(read_table(spark, data_dir, "lexicon"))
 
 
 def news_label_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both corpora labelled (reliable 1, fake 0) and stacked."""
     return labelled_articles(spark, data_dir)
 
 
 def news_shuffle_job(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A repeatable random position for every article."""
     return shuffle_positions(labelled_articles(spark, data_dir), seed)
 
 
 def news_split_job(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Train, validation or test for every article."""
     return assign_split(labelled_articles(spark, data_dir), seed).select("article_id", "truthful", "split")
 
 
 def article_date_parsing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed publication date of every article."""
     return with_parsed_dates(labelled_articles(spark, data_dir)).select("article_id", "truthful", "parsed_date")
 
 
 def article_date_imputation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publication date of every article, missing ones filled with the median."""
     return impute_dates(with_parsed_dates(labelled_articles(spark, data_dir))).select("article_id", "date_filled")
 
 
 def approx_median_article_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median publication date from a quantile sketch."""
     return approx_median_date(with_parsed_dates(labelled_articles(spark, data_dir)))
 
 
 def news_date_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year, month and weekday of every article's imputed date."""
     filled = impute_dates(with_parsed_dates(labelled_articles(spark, data_dir)))
     return date_features(filled).select("article_id", "year", "month", "day_of_week")
 
 
 def distinct_subjects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subjects present in each corpus."""
     return distinct_subjects(labelled_articles(spark, data_dir))
 
 
 def unparsed_date_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles without a usable date, per corpus."""
     return unparsed_date_counts(with_parsed_dates(labelled_articles(spark, data_dir)))
 
 
 def fake_subject_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fake articles per subject."""
     return fake_subject_counts(read_table(spark, data_dir, "fake_news"))
 
 
 def news_preview_job(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first few labelled articles."""
     return preview(labelled_articles(spark, data_dir), n)
 
 
 def news_column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts, types and shape of the labelled article table."""
     return profile_table(labelled_articles(spark, data_dir))
 
 
 def title_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned titles of both corpora."""
     return cleaned_titles(labelled_articles(spark, data_dir), news_text(spark, data_dir))
 
 
 def body_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned bodies of both corpora."""
     return cleaned_bodies(labelled_articles(spark, data_dir), news_text(spark, data_dir))
 
 
 def fake_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fake corpus of a data folder, spread over the cores when it arrives in few splits."""
     return spread_small_input(read_table(spark, data_dir, "fake_news"))
 
 
 def body_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token lists of the fake bodies for topic models."""
     return body_tokens(fake_articles(spark, data_dir), news_text(spark, data_dir))
 
 

@@ -39,6 +39,7 @@ SCHEMAS: dict[str, str] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The parquet file of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

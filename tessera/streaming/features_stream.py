@@ -61,6 +61,7 @@ def customer_transaction_totals(lines: DataFrame) -> DataFrame:
 def start_features_stream(
     spark: SparkSession, source: str, accounts: DataFrame, output: str, checkpoint: str, max_files: int | None = 1
 ):
+    """Start the stream that sums transactions per customer and logs changed customers."""
     txns = read_stream(spark, source, "transactions", max_files).where(F.col("account_id").isNotNull())
     acc = accounts.where(F.col("customer_id").isNotNull()).select("account_id", "customer_id", "account_type")
     totals = customer_transaction_totals(txns.join(acc, "account_id"))
@@ -101,6 +102,7 @@ def customer_features_stream_job(
     checkpoint: str | None = None,
     max_files: int | None = 1,
 ) -> DataFrame:
+    """Consume the transactions available now and return the current feature table."""
     run = new_run_dir(spark, "customer_features_stream")
     output, checkpoint = output or f"{run}/totals", checkpoint or f"{run}/checkpoint"
     accounts = read_table(spark, data_dir, "accounts")

@@ -83,6 +83,7 @@ def start_ledger_stream(
 
 
 def read_ledger_output(spark: SparkSession, output: str) -> DataFrame:
+    """The ledger rows written so far by both sinks."""
     parts = [spark.read.schema(LEDGER_SCHEMA).parquet(f"{output}/{name}") for name in ("products", "no_product")]
     return parts[0].unionByName(parts[1])
 
