@@ -114,3 +114,20 @@ def test_approx_median_within_bound(spark, sf001):
     days = [r.parsed_date for r in dated.where("parsed_date is not null").collect()]
     n = len(days)
     assert sum(d < m for d in days) <= 0.51 * n and sum(d > m for d in days) <= 0.51 * n
+
+
+def test_unparsed_counts_keep_both_labels_when_a_corpus_is_empty(spark):
+    schema = "article_id bigint, title string, text string, subject string, date string"
+    true_news = spark.createDataFrame([(1, "t", "x", "s", "not a date"), (2, "t", "x", "s", "Dec 3, 2016")], schema)
+    fake_news = spark.createDataFrame([], schema)
+    dated = N.with_parsed_dates(N.label_and_union(true_news, fake_news))
+    assert sorted(tuple(r) for r in N.unparsed_date_counts(dated).collect()) == [(0, 0), (1, 1)]
+
+
+def test_median_date_can_fall_at_noon(spark):
+    schema = "article_id bigint, title string, text string, subject string, date string"
+    # Made-up articles: two known dates one day apart, one unknown.
+    rows = [(1, "t", "x", "s", "Dec 3, 2016"), (2, "t", "x", "s", "Dec 4, 2016"), (3, "t", "x", "s", None)]
+    arts = N.label_and_union(spark.createDataFrame(rows, schema), spark.createDataFrame([], schema))
+    filled = {r.article_id: r.date_filled for r in N.impute_dates(N.with_parsed_dates(arts)).collect()}
+    assert filled[3].isoformat() == "2016-12-03T12:00:00"
