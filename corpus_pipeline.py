@@ -39,7 +39,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages of 400 bytes or more that occur again; no document is dropped."""
     cut = repeated_passages.remove_repeated_passages(docs)
-    text = F.when(F.col("text").isNotNull(), F.decode("cut.kept", F.lit("UTF-8")))
+    text = F.when(F.col("text").isNotNull(), F.decode("cut.kept", "UTF-8"))
     cut = cut.withColumn("text", text)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
