@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tessera.llm import packing, quality, repeated_passages, simhash, toxicity
 from tessera.llm.inputs import read_table, tokenizer_file, written
@@ -48,7 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place the remaining texts in sequences of 1,024 tokens."""
-    tokens = packing.DocumentTokens(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).to_str())
+    tokens = packing.DocumentTokens.from_file(tokenizer_file("byte_bpe_50k.json"))
     return packing.pack_documents(docs, tokens)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import ahocorasick
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.inputs import read_table, tokenizer_file
 from tessera.llm.merge_ranks import MergeRanks, NumberMemo
-from tessera.llm.text_units import UnitMemo, spaced_units
+from tessera.llm.text_units import TokenMemo, UnitMemo, spaced_units
 
 #: The split pattern published with the vocabulary's rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,16 +53,25 @@ class ByteBpe(MergeRanks):
         return regex.compile(self.pattern).findall
 
     @cached_property
-    def _longest(self):
-        """Finds vocabulary entries in bytes written as Latin-1 characters."""
+    def _reach(self) -> Callable[[str], int]:
+        """How far a text, bytes written as Latin-1 characters, follows the beginning of some entry."""
         trie = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             trie.add_word(token.decode("latin-1"), rank)
-        trie.make_automaton()
-        return trie.iter_long
+        return trie.longest_prefix
 
     @cached_property
-    def _shorter(self) -> UnitMemo:
+    def _longest(self) -> UnitMemo:
+        """The longest entry that a beginning of an entry starts with."""
+
+        def find(text: str) -> int:
+            data = text.encode("latin-1")
+            return next(self.ranks[data[:n]] for n in range(len(data), 0, -1) if data[:n] in self.ranks)
+
+        return UnitMemo(find)
+
+    @cached_property
+    def _shorter(self) -> NumberMemo:
         """For an entry, the longest other entry that it starts with; None for single bytes."""
 
         def find(rank: int) -> int | None:
@@ -75,46 +84,34 @@ class ByteBpe(MergeRanks):
         """Token ids of one match of the split pattern."""
         if (whole := self.ranks.get(data)) is not None:
             return [whole]
-        text, adjacent = data.decode("latin-1"), self.adjacent
-        longest = [token for _, token in self._longest(text)]
-        before = longest[0]
-        for i, token in enumerate(longest[1:], 1):
-            if not adjacent[before << 32 | token]:
-                return self._step_back(text, longest[:i], token)
-            before = token
-        return longest
-
-    def _step_back(self, text: str, out: list[int], token: int) -> list[int]:
-        """Encode the rest of a match after ``out``, where ``token`` is the longest entry but doesn't fit."""
-        tokens, adjacent, longest, shorter = self.tokens, self.adjacent, self._longest, self._shorter
-        size, at = len(text), sum(len(tokens[t]) for t in out)
+        tokens, adjacent, shorter, reach, longest = self.tokens, self.adjacent, self._shorter, self._reach, self._longest
+        rest, size, at = data.decode("latin-1"), len(data), 0
+        out: list[int] = []
         closed: set[int] = set()  # places from which the rest can't be encoded
+        token = longest[rest[: reach(rest)]]
         while True:
+            end = at + len(tokens[token])
+            if (not out or adjacent[out[-1] << 32 | token]) and end not in closed:
+                out.append(token)
+                if end == size:
+                    return out
+                rest, at = rest[end - at :], end
+                token = longest[rest[: reach(rest)]]
+                continue
             while (token := shorter[token]) is None:
                 closed.add(at)
                 token = out.pop()
                 at -= len(tokens[token])
-            while (end := at + len(tokens[token])) not in closed and (not out or adjacent[out[-1] << 32 | token]):
-                out.append(token)
-                if end == size:
-                    return out
-                at = end
-                token = next(longest(text, at))[1]
-
-    @cached_property
-    def _matches(self) -> UnitMemo:
-        return UnitMemo(lambda match: array("i", self.encode_match(match.encode())).tobytes())
+                rest = data[at:].decode("latin-1")
 
     def _encode_unit(self, unit: str) -> bytes:
-        if unit[1:].isalpha() and unit[0] == " ":  # a word is one match
-            return self._matches[unit]
-        if unit[1:-1].isalpha() and unit[0] == " " and unit[-1] in ".,":
-            return self._matches[unit[:-1]] + self._matches[unit[-1]]
-        return b"".join(self._matches.of(self._split(unit)))
+        # A word is one match; anything else is split.
+        matches = [unit] if unit[1:].isalpha() and unit[0] == " " else self._split(unit)
+        return b"".join(array("i", self.encode_match(m.encode())).tobytes() for m in matches)
 
     @cached_property
-    def _units(self) -> UnitMemo:
-        return UnitMemo(self._encode_unit)
+    def _units(self) -> TokenMemo:
+        return TokenMemo(self._encode_unit)
 
     def encode_packed(self, text: str) -> bytes:
         """Token ids of a text as 32-bit integers in native byte order."""

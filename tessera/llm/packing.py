@@ -8,6 +8,7 @@ Only lengths and places move between tasks, never tokens.
 
 from __future__ import annotations
 
+import json
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -16,12 +17,12 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from tessera.llm.byte_bpe import SPLIT_PATTERN
 from tessera.llm.inputs import read_table, tokenizer_file, written
-from tessera.llm.text_units import UnitMemo, spaced_units
 
 #: Underfull sequences that one task packs in the later rounds.
 ITEMS_PER_TASK = 200_000
@@ -30,22 +31,36 @@ NEARLY_FULL = 128
 
 
 class DocumentTokens:
-    """Token ids of whole texts by a tokenizer file, each word looked up once a task."""
+    """Token ids of whole texts by a byte-level tokenizer file.
+
+    The file's vocabulary is loaded into a faster encoder that gives the same ids. Special tokens that
+    are spelled out in a text get their own ids, as the file's own library has it.
+    """
 
     def __init__(self, definition: str):
         self.definition = definition
 
+    @classmethod
+    def from_file(cls, path: str) -> DocumentTokens:
+        with open(path, encoding="utf-8") as f:
+            return cls(f.read())
+
     def __getstate__(self):
         return {"definition": self.definition}
 
     @cached_property
-    def _words(self) -> UnitMemo:
-        encode = Tokenizer.from_str(self.definition).encode
-        return UnitMemo(lambda word: array("I", encode(word, add_special_tokens=False).ids).tobytes())
+    def _encoding(self) -> tiktoken.Encoding:
+        tokenizer = json.loads(self.definition)
+        special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
+        # The file writes bytes as characters: printable ones as themselves, the others from 256 on.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+        ranks = {bytes(byte[c] for c in token): i for token, i in tokenizer["model"]["vocab"].items() if token not in special}
+        return tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def packed(self, text: str) -> bytes:
         """Ids as unsigned 32-bit integers, little-endian."""
-        return b"".join(self._words.of(spaced_units(text)))
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,5 +169,5 @@ def pack_documents(
 
 def pack_documents_job(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Pack all ``documents`` into sequences of 1,024 tokens."""
-    tokens = DocumentTokens(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json", tokenizers)).to_str())
+    tokens = DocumentTokens.from_file(tokenizer_file("byte_bpe_50k.json", tokenizers))
     return pack_documents(read_table(spark, data_dir, "documents"), tokens)

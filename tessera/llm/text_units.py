@@ -15,10 +15,11 @@ def spaced_units(text: str) -> list[str]:
 
     Word tokenizers glue such a space to the word after it, and no match reaches across it, so the
     tokens of a text are the tokens of its units one after another. Joined, the units give the text.
+    Where all white space is single, line breaks are units too: they are matches of their own.
     """
     if _NOT_PLAIN.search(text):
         return _CUT.split(text)
-    return text.replace(" ", "\0 ").split("\0")
+    return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
 
 
 class UnitMemo(dict):
@@ -42,3 +43,12 @@ class UnitMemo(dict):
 
     def of(self, units: Iterable[str]) -> Iterable:
         return map(self.__getitem__, units)
+
+
+class TokenMemo(UnitMemo):
+    """Packed token ids of units. A word and the comma or full stop after it are looked up apart."""
+
+    def __missing__(self, unit: str) -> bytes:
+        if unit[-1:] in (".", ",") and unit[1:-1].isalpha() and (unit[0] == " " or unit[0].isalpha()):
+            return self[unit[:-1]] + self[unit[-1]]
+        return super().__missing__(unit)
