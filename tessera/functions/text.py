@@ -2,12 +2,15 @@
 
 Everything here is a native Spark expression (regular expressions, higher-order array
 functions, map lookups), so it runs inside whole-stage code generation with no Python workers.
-Lookups from the lexicon are small dictionaries: they are read once, checked against a size
-bound, and inlined into the plan as literal maps.
+Word lists are dictionaries of a language: they are read once and go into the plan as one hashed
+table, so looking a word up costs the same whatever the size of the list.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -15,37 +18,33 @@ from pyspark.sql import functions as F
 
 # White space as Python's str.isspace sees it: ASCII white space, the separators and a few controls.
 WS = r"\s\p{Z}\x{1c}-\x{1f}\x{85}"
-# Lookups inlined into a plan (as literal maps shipped with every task) stay at or below this size.
-MAX_INLINE_LOOKUP = 20_000
+# No language's word list comes near this size (some 50 MB); a table beyond it is no dictionary.
+MAX_DICTIONARY = 2_000_000
 
 
-def lexicon_rows(lexicon: DataFrame, kinds: tuple[str, ...], max_entries: int = MAX_INLINE_LOOKUP) -> dict[str, list[tuple]]:
+def lexicon_rows(lexicon: DataFrame, kinds: tuple[str, ...], max_entries: int = MAX_DICTIONARY) -> dict[str, list[tuple]]:
     """(term, value, weight) rows of the listed lexicon kinds, read after checking how many there are."""
     rows = lexicon.where(F.col("kind").isin(list(kinds)) & F.col("term").isNotNull()).select("kind", "term", "value", "weight")
     n = rows.count()
     if n > max_entries:
-        raise ValueError(f"lexicon kinds {kinds} hold {n} entries, more than {max_entries} can be inlined")
+        raise ValueError(f"lexicon kinds {kinds} hold {n} entries, more than a dictionary of {max_entries}")
     out: dict[str, list[tuple]] = {k: [] for k in kinds}
     for r in rows.distinct().collect():
         out[r.kind].append((r.term, r.value, r.weight))
-    return {k: sorted(v) for k, v in out.items()}
+    return {k: sorted(v, key=str) for k, v in out.items()}
 
 
-def literal_map(pairs: dict, value_type: str) -> Column:
-    """A literal map column; null when the dictionary is empty."""
-    if not pairs:
-        return F.lit(None).cast(f"map<string,{value_type}>")
-    items = []
-    for k, v in pairs.items():
-        items += [F.lit(k), F.lit(v).cast(value_type)]
-    return F.create_map(*items)
+def word_lookup(entries: dict[str, object], value_type: str) -> Callable[[Column], Column]:
+    """A function that looks a word up in ``entries``; null for unknown words.
 
-
-def literal_array(values, element_type: str = "string") -> Column:
-    """A literal array column; an empty typed array when there are no values."""
-    if not values:
-        return F.array().cast(f"array<{element_type}>")
-    return F.array(*[F.lit(v) for v in values]).cast(f"array<{element_type}>")
+    The entries are spread over as many small maps by a checksum of the word, so a look-up reads one
+    or two entries.
+    """
+    buckets: list[dict] = [{} for _ in range(max(1, len(entries)))]
+    for word, value in entries.items():
+        buckets[zlib.crc32(word.encode()) % len(buckets)][word] = value
+    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
+    return lambda word: F.try_element_at(F.get(table, (F.crc32(word.cast("binary")) % len(buckets)).cast("int")), word)
 
 
 def strip_ws(c: Column) -> Column:
@@ -59,10 +58,17 @@ def ws_tokens(c: Column) -> Column:
 
 
 def replace_literals(c: Column, replacements: dict[str, str]) -> Column:
-    """Replace each listed substring, longest first so that no key eats part of a longer one."""
-    for old in sorted(replacements, key=lambda s: (-len(s), s)):
-        c = F.replace(c, F.lit(old), F.lit(replacements[old]))
-    return c
+    """Replace each listed substring in one pass, the longest that fits at each place.
+
+    The text is split into listed substrings and what lies between them; each part is looked up.
+    """
+    if not replacements:
+        return c
+    first = "".join(f"\\x{{{ord(ch):x}}}" for ch in sorted({old[0] for old in replacements}))
+    listed = "|".join("".join(f"\\x{{{ord(ch):x}}}" for ch in old) for old in sorted(replacements, key=lambda s: (-len(s), s)))
+    parts = F.regexp_extract_all(c, F.lit(f"(?s)[^{first}]+|{listed}|."), 0)
+    named = word_lookup(replacements, "string")
+    return F.array_join(F.transform(parts, lambda part: F.coalesce(named(part), part)), "")
 
 
 def clean_post_text(text: Column, emoji_names: dict[str, str]) -> Column:
@@ -82,86 +88,29 @@ def clean_post_text(text: Column, emoji_names: dict[str, str]) -> Column:
     return strip_ws(t)
 
 
-# Rule-based scoring constants: the capitals boost, the weights of boosters one, two and three
-# words back, the negation factor, and the factors before and after the first 'but'.
-CAPS_BOOST = Decimal("0.733")
-BOOSTER_DECAY = (Decimal("1"), Decimal("0.95"), Decimal("0.9"))
-NEGATION_FACTOR = Decimal("-0.74")
-BEFORE_BUT, AFTER_BUT = Decimal("0.5"), Decimal("1.5")
-
-SCORE_TYPE = "decimal(38,12)"
-
+# Rule-based scoring constants, in whole units so that sums are exact: the capitals boost in
+# thousandths; in hundredths, the weights of boosters one, two and three words back and the negation
+# factor; in tenths, the factors before and after the first 'but'.
+CAPS_BOOST = 733
+BOOSTER_DECAY = (100, 95, 90)
+NEGATION_FACTOR = -74
+BEFORE_BUT, AFTER_BUT = 5, 15
+# The product of those units: a score is a whole number of these.
+SCORE_UNIT = Decimal("0.00000001")
 
 SCORING_KINDS = ("valence", "booster", "negator")
 
 
 class WordWeights:
-    """Per-word valence, booster weight and negator flag from the lexicon.
-
-    A lexicon up to ``max_inline`` words is read once and inlined into the plan as literal maps.
-    A larger one stays a table and is joined to the words of the texts instead, so nothing that
-    grows with the lexicon is broadcast or held on the driver.
-    """
-
-    def __init__(self, lexicon: DataFrame, max_inline: int = MAX_INLINE_LOOKUP):
-        kind, w = F.col("kind"), F.col("weight")
-        self.table = (
-            lexicon.where(kind.isin(list(SCORING_KINDS)) & F.col("term").isNotNull())
-            .groupBy("term")
-            .agg(
-                F.max(F.when(kind == "valence", w)).alias("valence"),
-                F.max(F.when(kind == "booster", w)).alias("booster"),
-                F.max(kind == "negator").alias("negator"),
-            )
-        )
-        n = self.table.count()
-        self.inline = None
-        if n <= max_inline:
-            rows = self.table.collect()
-            self.inline = (
-                {r.term: r.valence for r in rows if r.valence is not None},
-                {r.term: r.booster for r in rows if r.booster is not None},
-                sorted(r.term for r in rows if r.negator),
-            )
-
-
-def _weights_inline(staged: DataFrame, weights: WordWeights) -> DataFrame:
-    valence, boosters, negators = weights.inline
-    vmap = literal_map(valence, "decimal(6,3)")
-    bmap = literal_map(boosters, "decimal(6,3)")
-    negs = literal_array(negators)
-    low = F.col("__low")
-    return staged.withColumns(
-        {
-            "__wv": F.transform(low, lambda t: F.try_element_at(vmap, t)),
-            "__wb": F.transform(low, lambda t: F.try_element_at(bmap, t)),
-            "__wn": F.transform(low, lambda t: F.array_contains(negs, t)),
-        }
-    )
-
-
-def _weights_joined(staged: DataFrame, weights: WordWeights) -> DataFrame:
-    """Look words up by joining them to the lexicon table, then regroup the hits per text."""
-    keyed = staged.withColumn("__rid", F.monotonically_increasing_id())
-    words = keyed.select("__rid", F.posexplode("__low").alias("__pos", "__w"))
-    table = weights.table.withColumnRenamed("term", "__w")
-    hits = (
-        words.join(table, "__w")
-        .groupBy("__rid")
-        .agg(F.map_from_entries(F.collect_list(F.struct("__pos", F.struct("valence", "booster", "negator")))).alias("__hits"))
-    )
-    found = keyed.join(hits, "__rid", "left")
+    """Valence and booster weight, in thousandths, and negator flag of every scoring word."""
 
-    def hit(i: Column) -> Column:
-        return F.try_element_at(F.col("__hits"), i)
-
-    return found.withColumns(
-        {
-            "__wv": F.transform("__low", lambda t, i: hit(i)["valence"].cast("decimal(6,3)")),
-            "__wb": F.transform("__low", lambda t, i: hit(i)["booster"].cast("decimal(6,3)")),
-            "__wn": F.transform("__low", lambda t, i: F.coalesce(hit(i)["negator"], F.lit(False))),
-        }
-    ).drop("__rid", "__hits")
+    def __init__(self, lexicon: DataFrame):
+        words: dict[str, dict] = {}
+        for kind, rows in lexicon_rows(lexicon, SCORING_KINDS).items():
+            for term, _, weight in sorted(rows, key=lambda r: (r[0], r[2] is not None, r[2])):
+                if kind == "negator" or weight is not None:
+                    words.setdefault(term, {})[kind] = True if kind == "negator" else int(weight * 1000)
+        self.lookup = word_lookup(words, "struct<valence:bigint,booster:bigint,negator:boolean>")
 
 
 def with_lexicon_valence(df: DataFrame, clean_text: str, weights: WordWeights, out: str = "valence") -> DataFrame:
@@ -181,60 +130,46 @@ def with_lexicon_valence(df: DataFrame, clean_text: str, weights: WordWeights, o
             "__low": F.transform(F.col("__toks"), lambda t: F.lower(t)),
             "__has_lower": F.exists(F.col("__toks"), lambda t: t.rlike("[a-z]")),
         }
-    ).withColumn("__but", F.array_position(F.col("__low"), "but"))
-    staged = _weights_inline(staged, weights) if weights.inline is not None else _weights_joined(staged, weights)
-    wv, wb, wn = F.col("__wv"), F.col("__wb"), F.col("__wn")
-    has_lower, but_at = F.col("__has_lower"), F.col("__but")
+    ).withColumns({"__but": F.array_position(F.col("__low"), "but"), "__hits": F.transform("__low", weights.lookup)})
+    hits, has_lower, but_at = F.col("__hits"), F.col("__has_lower"), F.col("__but")
 
-    def before(arr: Column, i: Column, k: int) -> Column:
-        return F.when(i >= k, F.element_at(arr, i - k + 1))
+    def before(i: Column, k: int) -> Column:
+        return F.when(i >= k, F.element_at(hits, i - k + 1))
 
     def score(t: Column, i: Column) -> Column:
-        w = F.element_at(wv, i + 1).cast(SCORE_TYPE)
-        sgn = F.when(w > 0, 1).when(w < 0, -1).otherwise(0).cast("decimal(1,0)")
+        w = F.element_at(hits, i + 1)["valence"]
+        sgn = F.signum(w).cast("bigint")
         caps = (F.length(F.regexp_replace(t, "[^A-Z]", "")) >= 2) & ~t.rlike("[a-z]") & has_lower
-        s = w + F.when(caps, F.lit(CAPS_BOOST) * sgn).otherwise(F.lit(0))
-        for k, f in enumerate(BOOSTER_DECAY, start=1):
-            b = F.coalesce(before(wb, i, k), F.lit(0).cast("decimal(6,3)"))
-            s = s + b * sgn * F.lit(f)
+        s = w * 100 + F.when(caps, sgn * CAPS_BOOST * 100).otherwise(0)
         negated = F.lit(False)
-        for k in (1, 2, 3):
-            negated = negated | F.coalesce(before(wn, i, k), F.lit(False))
-        s = F.when(negated, s * F.lit(NEGATION_FACTOR)).otherwise(s)
-        s = (
-            F.when(but_at == 0, s)
-            .when(i + 1 < but_at, s * F.lit(BEFORE_BUT))
-            .when(i + 1 > but_at, s * F.lit(AFTER_BUT))
-            .otherwise(s)
-        )
-        return F.when(w.isNull(), F.lit(0).cast(SCORE_TYPE)).otherwise(s.cast(SCORE_TYPE))
+        for k, f in enumerate(BOOSTER_DECAY, start=1):
+            s = s + F.coalesce(before(i, k)["booster"], F.lit(0)) * sgn * f
+            negated = negated | F.coalesce(before(i, k)["negator"], F.lit(False))
+        s = s * F.when(negated, NEGATION_FACTOR).otherwise(100)
+        s = s * F.when((but_at == 0) | (i + 1 == but_at), 10).when(i + 1 < but_at, BEFORE_BUT).otherwise(AFTER_BUT)
+        return F.when(w.isNull(), F.lit(0)).otherwise(s).cast("bigint")
 
-    total = F.aggregate(F.transform(F.col("__toks"), score), F.lit(0).cast(SCORE_TYPE), lambda acc, x: (acc + x).cast(SCORE_TYPE))
-    return staged.withColumn(out, total).drop("__toks", "__low", "__has_lower", "__but", "__wv", "__wb", "__wn")
+    total = F.aggregate(F.transform(F.col("__toks"), score), F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    exact = (total.cast("decimal(20,0)") * F.lit(SCORE_UNIT)).cast("decimal(28,8)")
+    return staged.withColumn(out, exact).drop("__toks", "__low", "__has_lower", "__but", "__hits")
 
 
 class NewsLookups:
-    """Stop words (always inlined: stop lists are short) and the (form, lemma) dictionary.
-
-    The lemma dictionary is inlined up to ``max_inline`` forms; a larger one stays a table and is
-    joined to the title words instead.
-    """
+    """Stop words and the (form, lemma) dictionary, read once from the lexicon table."""
 
-    def __init__(self, lexicon: DataFrame, max_inline: int = MAX_INLINE_LOOKUP):
-        self.stopwords = [t for t, _, _ in lexicon_rows(lexicon, ("stopword",))["stopword"]]
-        self.lemma_table = (
-            lexicon.where((F.col("kind") == "lemma") & F.col("term").isNotNull() & F.col("value").isNotNull())
-            .groupBy(F.col("term").alias("form"))
-            .agg(F.min("value").alias("lemma"))
-        )
-        n = self.lemma_table.count()
-        self.lemmas = {r.form: r.lemma for r in self.lemma_table.collect()} if n <= max_inline else None
+    def __init__(self, lexicon: DataFrame):
+        rows = lexicon_rows(lexicon, ("stopword", "lemma"))
+        self.stopwords = [term for term, _, _ in rows["stopword"]]
+        self.lemmas: dict[str, str] = {}
+        for term, value, _ in rows["lemma"]:
+            if value is not None:
+                self.lemmas[term] = min(value, self.lemmas.get(term, value))
 
 
 def drop_words(words: Column, stopwords: list[str]) -> Column:
     """Remove listed words, keeping order and repeats (unlike a set difference)."""
-    stops = literal_array(sorted(set(stopwords)))
-    return F.filter(words, lambda w: ~F.array_contains(stops, w))
+    stops = sorted(set(stopwords))
+    return F.filter(words, lambda w: ~w.isin(stops))
 
 
 def title_words(title: Column) -> Column:
@@ -252,25 +187,14 @@ def finish_title(title: Column, lemmatized: Column, stopwords: list[str]) -> Col
 def clean_title(title: Column, lemmas: dict[str, str], stopwords: list[str]) -> Column:
     """Title cleaning, in order: lower-case; ASCII punctuation to spaces; lemmatize each word;
     drop stop words; delete digits; collapse runs of spaces. No final trim; null stays null."""
-    lm = literal_map(lemmas, "string")
-    words = F.transform(title_words(title), lambda w: F.coalesce(F.try_element_at(lm, w), w))
+    lemma = word_lookup(lemmas, "string")
+    words = F.transform(title_words(title), lambda w: F.coalesce(lemma(w), w))
     return finish_title(title, words, stopwords)
 
 
 def with_clean_title(df: DataFrame, title: str, out: str, lookups: NewsLookups) -> DataFrame:
-    """Add the cleaned title as ``out``: inlined lemmas when they fit, else a join on the words."""
-    if lookups.lemmas is not None:
-        return df.withColumn(out, clean_title(F.col(title), lookups.lemmas, lookups.stopwords))
-    keyed = df.withColumn("__rid", F.monotonically_increasing_id()).withColumn("__words", title_words(F.col(title)))
-    words = keyed.select("__rid", F.posexplode("__words").alias("__pos", "form"))
-    hits = (
-        words.join(lookups.lemma_table, "form")
-        .groupBy("__rid")
-        .agg(F.map_from_entries(F.collect_list(F.struct("__pos", "lemma"))).alias("__lemmas"))
-    )
-    found = keyed.join(hits, "__rid", "left")
-    lemmatized = F.transform("__words", lambda w, i: F.coalesce(F.try_element_at(F.col("__lemmas"), i), w))
-    return found.withColumn(out, finish_title(F.col(title), lemmatized, lookups.stopwords)).drop("__rid", "__words", "__lemmas")
+    """Add the cleaned title as ``out``."""
+    return df.withColumn(out, clean_title(F.col(title), lookups.lemmas, lookups.stopwords))
 
 
 def clean_body(text: Column, stopwords: list[str]) -> Column:

@@ -172,7 +172,7 @@ def accident_cleaning_job(spark: SparkSession, data_dir: str, skip: int = 61, ou
     cleaned_accidents(spark, data_dir, skip).write.parquet(path)
     cleaned = spark.read.parquet(path)
     for name, report in REPORTS.items():
-        report(cleaned).coalesce(1).write.parquet(f"{path}_reports/{name}")
+        report(cleaned).write.parquet(f"{path}_reports/{name}")
     return cleaned
 
 

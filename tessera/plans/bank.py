@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import new_run_dir
+from tessera.session import new_run_dir, new_version_dir
 from tessera.sources.tables import read_table
 
 # Transaction type codes by direction, and account type codes with their feature names.
@@ -183,11 +183,11 @@ def _bank(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Dat
 def customer_features_job(
     spark: SparkSession, data_dir: str, as_of: dt.date | str | None = FEATURE_DATE, output: str | None = None
 ) -> DataFrame:
-    """Build the feature table, write it as a new version (``output`` or a new folder) and return it.
+    """Build the feature table, write it as the newest version under ``output`` and return it.
 
-    Each run writes a new folder and nothing earlier is deleted; readers take the newest version.
+    Earlier versions stay; ``newest_version`` finds the current one. Without ``output``, a new folder is used.
     """
-    path = output or new_run_dir(spark, "customer_features")
+    path = new_version_dir(output or new_run_dir(spark, "customer_features"))
     customer_features(*_bank(spark, data_dir), as_of=as_of).write.parquet(path)
     return spark.read.parquet(path)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_body, term_list, with_clean_title
 from tessera.plans.news import (
-    NewsText,
+    NewsLookups,
     assign_split,
     date_features,
     impute_dates,
@@ -35,7 +35,7 @@ DATE_PARTS = ["year", "month", "day_of_week"]
 FIELDS = ("title", "body")
 
 
-def prepare_articles(articles: DataFrame, words: NewsText, seed: int = 42) -> DataFrame:
+def prepare_articles(articles: DataFrame, words: NewsLookups, seed: int = 42) -> DataFrame:
     """Label-independent preparation: split, cleaned term lists per field, imputed date parts."""
     dated = with_clean_title(impute_dates(with_parsed_dates(articles)), "title", "clean_title", words)
     return (
@@ -118,21 +118,10 @@ def feature_pipeline(sizes: dict[str, int], c: float, n_train: int) -> Pipeline:
     return Pipeline(stages=stages)
 
 
-# Training rows per task of the iterative solver: every iteration is a job over all partitions,
-# so a small training set runs faster in fewer, fuller partitions.
-ROWS_PER_TASK = 100_000
-
-
 def fit_classifier(prepared: DataFrame, c: float = 1.0) -> PipelineModel:
     """Fit the feature stages and the classifier on the training rows only."""
     train = prepared.where(F.col("split") == "train").withColumn("label", F.col("truthful").cast("double")).persist()
     n_train = train.count()
-    parts = max(1, min(train.sparkSession.sparkContext.defaultParallelism, -(-n_train // ROWS_PER_TASK)))
-    if parts < train.rdd.getNumPartitions():
-        packed = train.coalesce(parts).persist()
-        packed.count()
-        train.unpersist()
-        train = packed
     model = feature_pipeline(vocabulary_sizes(train), c, n_train).fit(train)
     train.unpersist()
     return model

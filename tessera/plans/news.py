@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import NewsLookups, clean_body, strip_ws, topic_tokens, with_clean_title
-from tessera.operators.parallel import spread_small_input
 from tessera.operators.profiling import profile_table
 from tessera.operators.ranking import with_global_position
 from tessera.sources.tables import read_table
@@ -79,7 +78,10 @@ def median_date_seconds(dated: DataFrame) -> float | None:
 def impute_dates(dated: DataFrame) -> DataFrame:
     """Add date_filled: the parsed date at midnight, or the median of all parsed dates."""
     m = median_date_seconds(dated)
-    fill = F.lit(None).cast("timestamp") if m is None else F.timestamp_seconds(F.lit(m))
+    fill = F.lit(None).cast("timestamp")
+    if m is not None:  # counted from midnight in the session's time zone, as the parsed dates are
+        days, seconds = divmod(m, 86400)
+        fill = F.to_timestamp(F.date_from_unix_date(F.lit(days))) + F.make_dt_interval(hours=F.lit(seconds // 3600))
     return dated.withColumn("date_filled", F.coalesce(F.to_timestamp("parsed_date"), fill))
 
 
@@ -124,21 +126,17 @@ def preview(articles: DataFrame, n: int = 5) -> DataFrame:
     return articles.orderBy("article_id").limit(n)
 
 
-class NewsText(NewsLookups):
-    """Stop words and lemmas of the news jobs, read once from the lexicon table."""
-
-
-def cleaned_titles(articles: DataFrame, words: NewsText) -> DataFrame:
+def cleaned_titles(articles: DataFrame, words: NewsLookups) -> DataFrame:
     """Cleaned, lemmatized titles per article."""
     return with_clean_title(articles, "title", "clean_title", words).select("article_id", "clean_title")
 
 
-def cleaned_bodies(articles: DataFrame, words: NewsText) -> DataFrame:
+def cleaned_bodies(articles: DataFrame, words: NewsLookups) -> DataFrame:
     """Cleaned bodies per article."""
     return articles.select("article_id", clean_body(F.col("text"), words.stopwords).alias("clean_text"))
 
 
-def body_tokens(fake_news: DataFrame, words: NewsText) -> DataFrame:
+def body_tokens(fake_news: DataFrame, words: NewsLookups) -> DataFrame:
     """Topic-model token lists of the cleaned bodies."""
     return fake_news.select(
         "article_id", "subject", topic_tokens(clean_body(F.col("text"), words.stopwords)).alias("tokens")
@@ -150,14 +148,12 @@ def body_tokens(fake_news: DataFrame, words: NewsText) -> DataFrame:
 
 def labelled_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both corpora of a data folder, labelled and stacked."""
-    return spread_small_input(
-        label_and_union(read_table(spark, data_dir, "true_news"), read_table(spark, data_dir, "fake_news"))
-    )
+    return label_and_union(read_table(spark, data_dir, "true_news"), read_table(spark, data_dir, "fake_news"))
 
 
-def news_text(spark: SparkSession, data_dir: str) -> NewsText:
+def news_text(spark: SparkSession, data_dir: str) -> NewsLookups:
     """Stop words and lemmas from a data folder's lexicon."""
-    return NewsText(read_table(spark, data_dir, "lexicon"))
+    return NewsLookups(read_table(spark, data_dir, "lexicon"))
 
 
 def news_label_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,8 +228,8 @@ def body_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fake_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fake corpus of a data folder, spread over the cores when it arrives in few splits."""
-    return spread_small_input(read_table(spark, data_dir, "fake_news"))
+    """The fake corpus of a data folder."""
+    return read_table(spark, data_dir, "fake_news")
 
 
 def body_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,6 +60,19 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/tessera/{label}/{uuid.uuid4().hex}"
 
 
+def new_version_dir(path: str) -> str:
+    """A folder for the next version of what is kept at ``path``; names sort by the time they were made."""
+    return f"{path.rstrip('/')}/version-{time.time_ns():020d}"
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version at ``path``, or None if there is none."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((f.getPath().getParent().toString() for f in found or []), default=None)
+
+
 def local_file_glob(path: str) -> tuple[str, str | None]:
     """Turn a path to one local file into a glob a file stream can list, plus its base folder.
 

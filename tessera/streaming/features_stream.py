@@ -59,7 +59,7 @@ def customer_transaction_totals(lines: DataFrame) -> DataFrame:
 
 
 def start_features_stream(
-    spark: SparkSession, source: str, accounts: DataFrame, output: str, checkpoint: str, max_files: int | None = 1
+    spark: SparkSession, source: str, accounts: DataFrame, output: str, checkpoint: str, max_files: int | None = None
 ):
     """Start the stream that sums transactions per customer and logs changed customers."""
     txns = read_stream(spark, source, "transactions", max_files).where(F.col("account_id").isNotNull())
@@ -100,7 +100,7 @@ def customer_features_stream_job(
     as_of: dt.date | str | None = FEATURE_DATE,
     output: str | None = None,
     checkpoint: str | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Consume the transactions available now and return the current feature table."""
     run = new_run_dir(spark, "customer_features_stream")

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tessera.operators.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, ProductState, ledger_row
-from tessera.plans.store import MONEY, VALIDATED_COLUMNS, validate_movements
+from tessera.operators.ledger import FOLD_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA, ProductState, ledger_row
+from tessera.plans.store import MONEY, VALIDATED_COLUMNS, validate_movements, with_text_basket
 from tessera.session import new_run_dir
 from tessera.sources.tables import table_path
 from tessera.streaming.common import read_stream
@@ -56,14 +56,15 @@ def _fold_group(key, chunks, state):
 
 
 def start_ledger_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int | None = 1, available_now: bool = True
+    spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int | None = None, available_now: bool = True
 ):
     """Start the two streaming queries (products, rows without product) and return them."""
     valid = validate_movements(read_stream(spark, source, "movements", max_files))
     keyed = (
-        valid.where(F.col("product").isNotNull())
+        with_text_basket(valid.where(F.col("product").isNotNull()))
         .groupBy("product")
-        .applyInPandasWithState(_fold_group, LEDGER_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(_fold_group, FOLD_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        .withColumn("basket_id", F.col("basket_id").cast("bigint"))
     )
     no_product = valid.where(F.col("product").isNull()).select(
         "seq", "basket_id", "op", "product", "quantity",
@@ -89,7 +90,7 @@ def read_ledger_output(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stock_ledger_stream_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, max_files: int | None = 1
+    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Consume every movement available now and return the ledger written so far."""
     run = new_run_dir(spark, "stock_ledger_stream")

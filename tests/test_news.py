@@ -89,18 +89,8 @@ def test_cleaning_matches_plain_python(spark, data_root, folder):
         assert toks[i] == py_tokens(bodies[i])
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_joined_lemmas_equal_inlined(spark, data_root, folder):
-    d = f"{data_root}/{folder}"
-    arts = N.labelled_articles(spark, d)
-    lex = N.read_table(spark, d, "lexicon")
-    inlined = {r.article_id: r.clean_title for r in N.cleaned_titles(arts, N.NewsText(lex)).collect()}
-    joined = {r.article_id: r.clean_title for r in N.cleaned_titles(arts, N.NewsText(lex, max_inline=0)).collect()}
-    assert inlined == joined
-
-
 def test_cleaning_examples(spark):
-    words = N.NewsText(spark.createDataFrame(
+    words = N.NewsLookups(spark.createDataFrame(
         [("stopword", "the", None, None), ("lemma", "wins", "win", None)],
         "kind string, term string, value string, weight decimal(6,3)"))
     df = spark.createDataFrame([(1, "The U.S. wins 2-1", "The U.S. wins 2-1")], "article_id bigint, title string, text string")
@@ -131,3 +121,14 @@ def test_median_date_can_fall_at_noon(spark):
     arts = N.label_and_union(spark.createDataFrame(rows, schema), spark.createDataFrame([], schema))
     filled = {r.article_id: r.date_filled for r in N.impute_dates(N.with_parsed_dates(arts)).collect()}
     assert filled[3].isoformat() == "2016-12-03T12:00:00"
+
+
+def test_median_date_is_midnight_in_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT * FROM VALUES (DATE '2017-03-01'), (DATE '2017-03-03'), (DATE '2017-03-05'), (NULL) AS t(parsed_date)")
+        got = N.impute_dates(df).selectExpr("cast(date_filled AS string) AS d").collect()
+        assert sorted(r.d for r in got) == ["2017-03-01 00:00:00", "2017-03-03 00:00:00", "2017-03-03 00:00:00", "2017-03-05 00:00:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

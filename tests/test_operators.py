@@ -1,6 +1,5 @@
 from pyspark.sql import functions as F
 
-from tessera.operators.parallel import spread_small_input
 from tessera.operators.profiling import profile_table
 from tessera.operators.ranking import with_global_position
 
@@ -19,13 +18,6 @@ def test_global_position_of_empty_input(spark):
     assert with_global_position(df, ["id"]).count() == 0
 
 
-def test_spread_small_input_only_when_too_few_splits(spark):
-    one = spark.range(0, 100, numPartitions=1)
-    many = spark.range(0, 100, numPartitions=64)
-    assert spread_small_input(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread_small_input(many).rdd.getNumPartitions() == 64
-
-
 def test_profile_counts_nulls_not_empty_strings(spark):
     df = spark.createDataFrame([(1, ""), (None, None), (3, "x"), (3, "x")], "a bigint, b string")
     rows = [tuple(r) for r in profile_table(df).collect()]

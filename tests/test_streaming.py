@@ -59,7 +59,7 @@ def test_ledger_stream_marks_late_rows(spark, tmp_path):
         f = next(p for p in (folder / sub).iterdir() if p.name.endswith(".parquet"))
         f.rename(tmp_path / "flat" / f"{i}.parquet")
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
-    for q in ledger_stream.start_ledger_stream(spark, src, out, cp):
+    for q in ledger_stream.start_ledger_stream(spark, src, out, cp, max_files=1):
         q.awaitTermination()
     got = {r.seq: (r.status, r.stock_after) for r in ledger_stream.read_ledger_output(spark, out).collect()}
     assert got == {2: ("opened", 3), 1: ("late", 3)}

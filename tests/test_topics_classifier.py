@@ -43,7 +43,9 @@ def test_topic_terms_laws(spark, sf001):
         ws = [i[2] for i in items]
         assert ws == sorted(ws, reverse=True) and sum(ws) <= 1 + 1e-9
     again = sorted(tuple(r) for r in T.subject_topic_terms_job(spark, sf001).collect())
-    assert [x[:4] for x in again] == [x[:4] for x in sorted(tuple(r) for r in rows)]
+    first = sorted(tuple(r) for r in rows)
+    assert [x[:4] for x in again] == [x[:4] for x in first]
+    assert [x[4] for x in again] == pytest.approx([x[4] for x in first])
 
 
 def _true_title_counts(spark, d):
@@ -68,16 +70,9 @@ def test_top_title_terms_exact_and_approximate(spark, data_root, folder):
             assert t in approx
 
 
-def test_lossy_counts_bound_on_many_partitions(spark):
-    # Made-up titles: a skewed word mix spread over many small partitions.
-    words = [["w%d" % (i % 7), "v%d" % (i % 97), "common"] for i in range(5000)]
-    df = spark.createDataFrame([(w,) for w in words], "terms array<string>").repartition(16)
-    local = df.mapInPandas(T._lossy_counts(0.01), "term string, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
-    est = {r.term: r.n for r in local.collect()}
-    true = Counter(t for w in words for t in w)
-    total = sum(true.values())
-    for t, c in true.items():
-        assert c - 0.01 * total <= est.get(t, 0) <= c
+def test_approximate_terms_when_all_are_equally_rare(spark):
+    titles = spark.range(20_000).select(T.F.concat(T.F.lit("word"), T.F.col("id")).alias("clean_title"))
+    assert [r.est_count for r in T.approx_top_title_terms(titles, []).collect()] == [1] * 10
 
 
 @pytest.fixture(scope="module")
