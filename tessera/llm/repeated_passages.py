@@ -226,7 +226,6 @@ def repeated_spans(texts: DataFrame, length: int = 400, shard_contexts: int | No
     return reduce(DataFrame.unionByName, searched, whole)
 
 
-@F.pandas_udf("struct<kept:binary,n_removed:bigint,n_spans:bigint>")
 def _without_spans(texts: pd.Series, spans: pd.Series, whole_characters: pd.Series) -> pd.DataFrame:
     """What is left of each text without its spans. With ``whole_characters``, a UTF-8 character that a
     span covers in part stays."""
@@ -264,7 +263,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, whole_character
     spans = written(spans.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "passages")
     spans = spans.select(F.col("key").alias("__key"), F.col("spans").alias("__spans"))
     joined = docs.withColumn("__text_key", key).join(spans, F.col("__text_key") == F.col("__key"), "left")
-    cut = _without_spans(text, "__spans", F.lit(whole_characters))
+    without_spans = F.pandas_udf(_without_spans, "struct<kept:binary,n_removed:bigint,n_spans:bigint>")
+    cut = without_spans(text, "__spans", F.lit(whole_characters))
     return joined.withColumn("cut", cut).select(*(c for c in docs.columns if c != "cut"), "cut")
 
 

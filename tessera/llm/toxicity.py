@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.inputs import read_table
+from tessera.llm.inputs import read_table, written
 from tessera.llm.labelled_text import SparseRows, labelled_sample, minimize, sigmoid
 
 #: Labelled documents used for training, at most.
@@ -26,6 +26,8 @@ TABLE_BITS = 20
 #: An n-gram must occur in so many training documents and be so many times (as a log) more or less toxic.
 LEAST_DOCUMENTS = 8
 LEAST_LOG_RATIO = 1.0
+#: Parts in which the n-gram counts of all tasks are summed.
+_COUNT_BLOCKS = 64
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
@@ -65,28 +67,57 @@ class ToxicityModel:
         return sigmoid(np.array([self.weights[text_ngrams(t, wanted)].sum() for t in texts], float) + self.bias)
 
 
-def log_ratios(places: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+def log_ratios(bad: np.ndarray, good: np.ndarray, n_bad: int, n_good: int) -> np.ndarray:
     """Log of how many times likelier an n-gram is in toxic documents; zero where there is little to tell.
 
     Each class starts with one imagined document in proportion to its size, so that rare n-grams
     stay near zero.
     """
-    size = 1 << TABLE_BITS
-    bad, good = (np.bincount(np.concatenate([np.empty(0, np.int32), *(p for p, t in zip(places, toxic) if t == k)]), minlength=size) for k in (1, 0))
-    n_bad, n_good = max(1, int(toxic.sum())), max(1, int((1 - toxic).sum()))
+    n_bad, n_good = max(1, n_bad), max(1, n_good)
     ratio = np.log((bad / n_bad + 1 / n_bad) / (good / n_good + 1 / n_bad))
     return np.where((bad + good >= LEAST_DOCUMENTS) & (np.abs(ratio) >= LEAST_LOG_RATIO), ratio, 0.0)
 
 
+def telling_ngrams(texts_and_labels: DataFrame) -> np.ndarray:
+    """The log ratio of each table place, from document counts that tasks sum up in blocks of places."""
+    size = (1 << TABLE_BITS) // _COUNT_BLOCKS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, totals = np.zeros((2, 1 << TABLE_BITS), np.int32), [0, 0]
+        for batch in batches:
+            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
+                counts[int(label == 1), text_ngrams(text)] += 1
+                totals[int(label == 1)] += 1
+        blocks = [counts[:, i * size : (i + 1) * size].tobytes() for i in range(_COUNT_BLOCKS)]
+        columns = [pa.array(range(_COUNT_BLOCKS), pa.int32()), pa.array(blocks, pa.binary()), *(pa.array([n] * _COUNT_BLOCKS, pa.int64()) for n in totals)]
+        yield pa.RecordBatch.from_arrays(columns, ["block", "counts", "good", "bad"])
+
+    def compare(rows: pa.Table) -> pa.Table:
+        good, bad = sum(np.frombuffer(c.as_buffer(), np.int32).astype(np.int64) for c in rows.column("counts")).reshape(2, size)
+        ratios = log_ratios(bad, good, *(sum(rows.column(c).to_pylist()) for c in ("bad", "good")))
+        found = np.flatnonzero(ratios)
+        return pa.table({"place": found + rows.column("block")[0].as_py() * size, "ratio": ratios[found]})
+
+    counted = texts_and_labels.mapInArrow(count, "block int, counts binary, good bigint, bad bigint")
+    found = counted.groupBy("block").applyInArrow(compare, "place bigint, ratio double").toArrow()
+    ratios = np.zeros(1 << TABLE_BITS)
+    ratios[found.column("place").to_numpy()] = found.column("ratio").to_numpy()
+    return ratios
+
+
 def fit_toxicity(texts_and_labels: DataFrame, penalty: float = 1.0) -> ToxicityModel:
     """Train on (text, label) rows with label 1 for toxic; any other label is read as not toxic.
 
     Without rows the model gives every text 0; with one class only, it leans to that class.
     """
 
+    texts_and_labels = written(texts_and_labels, "toxicity")
+    ratio = telling_ngrams(texts_and_labels)
+    wanted = ratio != 0
+
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = [text_ngrams(t).tobytes() for t in batch.column("text").to_pylist()]
+            places = [text_ngrams(t, wanted).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(places, pa.binary())], ["label", "places"])
 
     rows = texts_and_labels.mapInArrow(features, "label int, places binary").toArrow()
@@ -94,9 +125,7 @@ def fit_toxicity(texts_and_labels: DataFrame, penalty: float = 1.0) -> ToxicityM
         return ToxicityModel(np.zeros(1 << TABLE_BITS), -40.0)
     toxic = (rows.column("label").to_numpy() == 1).astype(int)
     places = [np.frombuffer(p.as_buffer(), np.int32) for p in rows.column("places")]
-    ratio = log_ratios(places, toxic)
-    kept, column = np.flatnonzero(ratio), np.cumsum(ratio != 0) - 1
-    places = [p[ratio[p] != 0] for p in places]
+    kept, column = np.flatnonzero(wanted), np.cumsum(wanted) - 1
     at = np.concatenate(places)
     matrix = SparseRows(np.repeat(np.arange(len(places)), [len(p) for p in places]), column[at], ratio[at], (len(places), len(kept)))
 
