@@ -28,8 +28,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tessera.llm.inputs import read_table, written
-from tessera.llm.suffix_arrays import LARGEST_TEXT, sliding, suffix_order, window_hashes
+from tessera.llm.suffix_arrays import sliding, suffix_order, window_hashes
 
+#: Bytes of context in one shard; a task needs about 150 times as much memory at its peak.
+SHARD_BYTES = 1 << 20
+#: Texts whose anchors are gathered before they are passed on.
+_TEXTS_AT_ONCE = 1000
 _CONTEXT = "core bigint, whole bigint, key binary, anchor int, low int, high int"
 
 
@@ -76,7 +80,7 @@ def _contexts(length: int):
     """Rows of all anchors' contexts. A range that several anchors of a text share is given once."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, _TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), _TEXTS_AT_ONCE)):
             columns: list[list] = [[] for _ in range(7)]
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
                 if len(text) < length:
@@ -140,12 +144,12 @@ def _search(length: int):
             for row in batch.to_pylist():
                 if group and row["core"] != group[0]["core"]:
                     shard, shard_size, group, group_size = shard + group, shard_size + group_size, [], 0
-                if shard and shard_size + group_size + len(row["data"]) > LARGEST_TEXT:
+                if shard and shard_size + group_size + len(row["data"]) > SHARD_BYTES:
                     yield spans(shard)
                     shard, shard_size = [], 0
                 group.append(row)
                 group_size += len(row["data"])
-        if shard_size + group_size > LARGEST_TEXT:
+        if shard_size + group_size > SHARD_BYTES:
             yield spans(shard)
             shard = []
         yield spans(shard + group)
@@ -190,7 +194,7 @@ def repeated_spans(texts: DataFrame, length: int = 400, shard_contexts: int | No
     ``texts`` has a binary ``text`` and a binary ``key`` that is equal for equal texts only. Spans may
     overlap. ``shard_contexts`` is how many contexts of one anchor go to one shard.
     """
-    shard_contexts = shard_contexts or LARGEST_TEXT // (2 * length)
+    shard_contexts = shard_contexts or SHARD_BYTES // (2 * length)
     anchors = written(texts.mapInArrow(_contexts(length), f"{_CONTEXT}, weight int"), "passages")
     again = anchors.groupBy("core").agg(F.sum("weight").alias("n")).where("n > 1").select("core")
     shared = written(anchors.join(again, "core").drop("weight"), "passages")
