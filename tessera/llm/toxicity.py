@@ -142,11 +142,11 @@ def fit_toxicity(texts_and_labels: DataFrame, penalty: float = 1.0) -> ToxicityM
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     """How likely a text is toxic, from 0 to 1; null and empty texts score as texts without telling n-grams."""
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
+    shared = SparkSession.getActiveSession().sparkContext.broadcast((model.weights, model.bias))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.score(texts.tolist()), dtype=float)
+        return pd.Series(ToxicityModel(*shared.value).score(texts.tolist()), dtype=float)
 
     return score(F.coalesce(text, F.lit("")))
 
