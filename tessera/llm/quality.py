@@ -65,9 +65,14 @@ def fit_quality(texts_and_grades: DataFrame, penalty: float = 0.01) -> QualityMo
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(f := text_features(t), np.flatnonzero(f)) for t in batch.column("text").to_pylist()]
-            columns = [pa.array([x.tobytes() for x in c], pa.binary()) for c in ([at.astype(np.int32) for _, at in found], [f[at] for f, at in found])]
-            yield pa.RecordBatch.from_arrays([batch.column("label"), *columns], ["label", "places", "amounts"])
+            places, amounts = [], []
+            for text in batch.column("text"):
+                found = text_features(text.as_py())
+                at = np.flatnonzero(found)  # only these are kept: a whole table for each text would fill the task's memory
+                places.append(at.astype(np.int32).tobytes())
+                amounts.append(found[at].tobytes())
+            columns = [batch.column("label"), pa.array(places, pa.binary()), pa.array(amounts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["label", "places", "amounts"])
 
     rows = texts_and_grades.mapInArrow(features, "label int, places binary, amounts binary").toArrow()
     labels = rows.column("label").to_numpy()
