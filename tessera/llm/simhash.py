@@ -25,6 +25,9 @@ from tessera.llm.inputs import read_table, written
 BITS = 64
 SEED = 42
 _HASHES_AT_ONCE = 1 << 16
+#: Parts are chosen for so many fingerprints at least. Short parts are cheaper for a few, but in them the
+#: share of fingerprints that meet by chance rises with the corpus.
+PLANNED_ROWS = 1 << 26
 
 
 def fingerprint(text: bytes, words_per_shingle: int = 3) -> int:
@@ -188,7 +191,7 @@ def fingerprint_links(values: DataFrame, max_distance: int = 2) -> DataFrame:
     that meet in a value hang on one of them: a dense group costs in proportion to its size,
     never a row for each pair.
     """
-    parts = plan_parts(bit_statistics(values), values.count(), max_distance)
+    parts = plan_parts(bit_statistics(values), max(values.count(), PLANNED_ROWS), max_distance)
     candidates = written(_candidates(values, parts), "simhash")
     near, far = max_distance // 2, (max_distance + 1) // 2
     bits = range(BITS)
