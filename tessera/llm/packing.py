@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,9 @@ NEARLY_FULL = 128
 class DocumentTokens:
     """Token ids of whole texts by a byte-level tokenizer file.
 
-    The file's vocabulary is loaded into a faster encoder that gives the same ids. Special tokens that
-    are spelled out in a text get their own ids, as the file's own library has it.
+    The file's vocabulary is loaded into a faster encoder that gives the same ids. It fails on texts with
+    very long runs of white space, which the file's own library encodes instead. Special tokens that
+    are spelled out in a text get their own ids, as that library has it.
     """
 
     def __init__(self, definition: str):
@@ -58,9 +60,17 @@ class DocumentTokens:
         ranks = {bytes(byte[c] for c in token): i for token, i in tokenizer["model"]["vocab"].items() if token not in special}
         return tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
+    @cached_property
+    def _library(self) -> tokenizers.Tokenizer:
+        return tokenizers.Tokenizer.from_str(self.definition)
+
     def packed(self, text: str) -> bytes:
         """Ids as unsigned 32-bit integers, little-endian."""
-        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        try:
+            ids = self._encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its pattern ran out of stack
+            ids = np.array(self._library.encode(text, add_special_tokens=False).ids)
+        return ids.astype("<u4").tobytes()
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -67,7 +67,9 @@ def test_packing_places_every_token_once(spark):
     library, tokens = tokenizers.Tokenizer.from_file(path), DocumentTokens.from_file(path)
     for text in texts(1000):
         assert array("I", tokens.packed(text)).tolist() == library.encode(text, add_special_tokens=False).ids
-    docs = [*ODD, *texts(200, seed=4), *("tree " * n for n in range(0, 200, 7))]
+    for text in ("a" + " " * 1_200_000 + "b", "\n" * 1_200_000 + "<s>"):
+        assert array("I", tokens.packed(text)).tolist() == library.encode(text, add_special_tokens=False).ids
+    docs = [*ODD, " " * 1_200_000, *texts(200, seed=4), *("tree " * n for n in range(0, 200, 7))]
     df = spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string").repartition(5)
     rows = pack_documents(df, tokens, capacity=64).collect()
     pieces, sequences = {}, {}
