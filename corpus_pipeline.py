@@ -14,6 +14,9 @@ from tessera.llm import packing, quality, repeated_passages, simhash, toxicity
 from tessera.llm.inputs import read_table, tokenizer_file, written
 from tessera.llm.labelled_text import labelled_sample
 
+#: A passage of more words than this is removed where it occurs again.
+PASSAGE_WORDS = 50
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are unlikely to have the best quality grade."""
@@ -36,8 +39,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove passages of 400 bytes or more that occur again; no document is dropped."""
-    cut = repeated_passages.remove_repeated_passages(docs)
+    """Remove passages that occur again and have over 50 words, or 400 bytes or more; no document is dropped."""
+    cut = repeated_passages.remove_repeated_passages(docs, words=PASSAGE_WORDS + 1)
     text = F.when(F.col("text").isNotNull(), F.decode("cut.kept", "UTF-8"))
     cut = cut.withColumn("text", text)
     if "n_chars" in docs.columns:

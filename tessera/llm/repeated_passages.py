@@ -13,10 +13,15 @@ strings without comparing everything with everything:
    windows is halved, and each half is known by the longer string that all its windows share. Whole
    equal halves are done, those that share nothing drop out, and what is left either fits a
    shard or is halved again.
+
+Passages of a given number of words are found in the same way, in texts whose words are replaced by
+hashes of equal size.
 """
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Iterator
 from functools import reduce
 
@@ -34,6 +39,8 @@ from tessera.llm.suffix_arrays import sliding, suffix_order, window_hashes
 SHARD_BYTES = 1 << 20
 #: Texts whose anchors are gathered before they are passed on.
 _TEXTS_AT_ONCE = 1000
+#: Bytes of the hash that stands for a word.
+WORD_BYTES = 8
 _CONTEXT = "core bigint, whole bigint, key binary, anchor int, low int, high int"
 
 
@@ -230,6 +237,25 @@ def repeated_spans(texts: DataFrame, length: int = 400, shard_contexts: int | No
     return reduce(DataFrame.unionByName, searched, whole)
 
 
+def _hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each word by its hash. Words are runs of anything but ASCII white space; punctuation around them doesn't count."""
+    marks = string.punctuation.encode()
+    for batch in batches:
+        words = ([w.strip(marks) for w in text.split()] for text in batch.column("text").to_pylist())
+        hashed = [np.fromiter(map(xxh3_64_intdigest, w), "<u8", len(w)).tobytes() for w in words]
+        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(hashed, pa.binary())], ["key", "text"])
+
+
+def _in_bytes(text: bytes, spans: list[dict]) -> Iterator[tuple[int, int]]:
+    """Spans (start, end) in bytes of ``text``. Those in hashed words cover the words that they hold as a whole."""
+    places = [m.span() for m in re.finditer(rb"\S+", text)] if any(s["hashed"] for s in spans) else []
+    for s in spans:
+        if s["hashed"]:
+            yield places[-(-s["start"] // WORD_BYTES)][0], places[s["end"] // WORD_BYTES - 1][1]
+        else:
+            yield s["start"], s["end"]
+
+
 def _without_spans(texts: pd.Series, spans: pd.Series, whole_characters: pd.Series) -> pd.DataFrame:
     """What is left of each text without its spans. With ``whole_characters``, a UTF-8 character that a
     span covers in part stays."""
@@ -237,7 +263,7 @@ def _without_spans(texts: pd.Series, spans: pd.Series, whole_characters: pd.Seri
     for text, found, whole in zip(texts, spans, whole_characters):
         kept, removed, count, at = [], 0, 0, 0
         merged: list[list[int]] = []
-        for start, end in sorted((s["start"], s["end"]) for s in (found if found is not None else [])):
+        for start, end in sorted(_in_bytes(text, found if found is not None else [])):
             if merged and start <= merged[-1][1]:
                 merged[-1][1] = max(end, merged[-1][1])
             else:
@@ -253,18 +279,27 @@ def _without_spans(texts: pd.Series, spans: pd.Series, whole_characters: pd.Seri
     return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 400, whole_characters: bool = True, text_column: str = "text", shard_contexts: int | None = None) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, length: int = 400, whole_characters: bool = True, text_column: str = "text", shard_contexts: int | None = None, words: int | None = None
+) -> DataFrame:
     """Every document with ``cut``: what is kept of its text as bytes, n_removed and n_spans.
 
     Each byte covered by a string of ``length`` bytes that also starts elsewhere is removed, in all
     places where it occurs; strings are judged on the input, overlaps count, and matches never cross
     documents. Repeated rows are copies of each other, so they lose everything from ``length`` bytes
     on. Null texts count as empty; other columns are kept, but for one named ``cut``.
+
+    With ``words``, each run of so many words that also starts elsewhere is removed as well, however
+    few bytes it has. White space and punctuation between the words may differ.
     """
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     key = F.unhex(F.md5(text))
-    spans = repeated_spans(docs.select(key.alias("key"), text.alias("text")), length, shard_contexts)
-    spans = written(spans.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "passages")
+    texts = docs.select(key.alias("key"), text.alias("text"))
+    spans = repeated_spans(texts, length, shard_contexts).withColumn("hashed", F.lit(False))
+    if words:
+        hashed = texts.mapInArrow(_hashed_words, "key binary, text binary")
+        spans = spans.unionByName(repeated_spans(hashed, words * WORD_BYTES, shard_contexts).withColumn("hashed", F.lit(True)))
+    spans = written(spans.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end", "hashed")).alias("spans")), "passages")
     spans = spans.select(F.col("key").alias("__key"), F.col("spans").alias("__spans"))
     joined = docs.withColumn("__text_key", key).join(spans, F.col("__text_key") == F.col("__key"), "left")
     without_spans = F.pandas_udf(_without_spans, "struct<kept:binary,n_removed:bigint,n_spans:bigint>")

@@ -106,6 +106,24 @@ def test_repeated_passages_equal_brute_force(spark, length, shard_contexts):
         bytes(r.cut.kept).decode()  # whole characters stay whole
 
 
+def test_repeated_runs_of_words_equal_brute_force(spark):
+    r = random.Random(8)
+    some = lambda n, kinds: [r.choice(kinds) for _ in range(n)]
+    kinds = ["a", "bb", "été", "of", "(x", "-", "longer,"]
+    shared, lists = some(14, kinds), [[], ["a"] * 9, ["a"] * 10, ["bb"] * 40]
+    for _ in range(60):
+        at = r.randint(0, 6)
+        lists.append(some(r.randint(0, 12), kinds) + shared[at : at + r.randint(5, 14)] + some(r.randint(0, 12), kinds))
+    plain = [[w.strip("(-,") for w in words] for words in lists]
+    seen = Counter(tuple(p[i : i + 9]) for p in plain for i in range(len(p) - 8))
+    texts = [r.choice([" ", "\n", " \t "]).join(words) for words in lists]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    for row in remove_repeated_passages(df, 4000, words=9, shard_contexts=4).collect():
+        words, p = lists[row.doc_id], plain[row.doc_id]
+        gone = {i + k for i in range(len(p) - 8) if seen[tuple(p[i : i + 9])] > 1 for k in range(9)}
+        assert bytes(row.cut.kept).decode().split() == [w for i, w in enumerate(words) if i not in gone]
+
+
 def vectors():
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(6, 8))

@@ -68,6 +68,16 @@ def test_toxicity_without_training_rows(spark):
     assert all(r.score < 0.5 for r in toxicity.score_toxicity(docs, model).collect())
 
 
+def test_pipeline_cuts_repeated_passages_of_over_50_words(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    long, short = words("a", 51), words("b", 50)
+    assert len(long) < 400
+    texts = [f"{words('c', 80)} {long} {words('d', 9)} {short}", f"{words('e', 7)} {short} {words('f', 90)} {long}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert {i: t.split() for i, t in kept.items()} == {i: t.replace(long, "").split() for i, t in enumerate(texts)}
+
+
 def test_pipeline_on_rows_with_nulls(spark, data_root):
     d = f"{data_root}/odd"
     docs = read_table(spark, d, "documents")
