@@ -32,10 +32,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs)
-    others = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(others, "doc_id", "left_anti")
+    """Keep one row of each near-duplicate group: the one with the smallest id, or any if ids are equal or missing."""
+    numbered = written(docs.withColumn("__row", F.monotonically_increasing_id()), "near-duplicates")
+    groups = simhash.near_duplicate_groups(numbered, id_column="__row").select(F.col("doc_id").alias("__row"), "component_id")
+    members = written(numbered.select("__row", "doc_id").join(groups, "__row"), "near-duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")
+    kept = members.groupBy("component_id").agg(first, F.count("*").alias("n")).where("n > 1").select("component_id", "first.__row")
+    others = members.join(kept.withColumnRenamed("__row", "__kept"), "component_id").where("__row <> __kept")
+    return numbered.join(written(others.select("__row"), "near-duplicates"), "__row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

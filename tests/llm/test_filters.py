@@ -68,6 +68,16 @@ def test_toxicity_without_training_rows(spark):
     assert all(r.score < 0.5 for r in toxicity.score_toxicity(docs, model).collect())
 
 
+def test_pipeline_keeps_one_of_repeated_rows_and_rows_without_id(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(120))
+    rows = [(5, text("a")), (5, text("a")), (None, text("b")), (7, text("b")), (None, text("c")), (None, text("c")), (9, text("d")), (8, text("d"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.cut_repeated_passages):
+        docs = corpus_pipeline.written(stage(spark, docs, ""), "test")
+        assert {tuple(r) for r in docs.collect()} == {(5, text("a")), (7, text("b")), (None, text("c")), (8, text("d"))}
+        assert docs.count() == 4
+
+
 def test_pipeline_cuts_repeated_passages_of_over_50_words(spark):
     words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     long, short = words("a", 51), words("b", 50)
