@@ -41,6 +41,7 @@ SHARD_BYTES = 1 << 20
 _TEXTS_AT_ONCE = 1000
 #: Bytes of the hash that stands for a word.
 WORD_BYTES = 8
+_MARKS = string.punctuation.encode()
 _CONTEXT = "core bigint, whole bigint, key binary, anchor int, low int, high int"
 
 
@@ -83,13 +84,26 @@ def find_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray,
     return places, found, several
 
 
-def _contexts(length: int):
+def _hashed_words(text: bytes) -> bytes:
+    """A hash for each word. Words are runs of anything but ASCII white space; punctuation around them doesn't count."""
+    words = [w.strip(_MARKS) for w in text.split()]
+    return np.fromiter(map(xxh3_64_intdigest, words), "<u8", len(words)).tobytes()
+
+
+def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashed = pa.array(map(_hashed_words, batch.column("text").to_pylist()), pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("key"), hashed], ["key", "text"])
+
+
+def _contexts(length: int, hashed: bool):
     """Rows of all anchors' contexts. A range that several anchors of a text share is given once."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, _TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), _TEXTS_AT_ONCE)):
             columns: list[list] = [[] for _ in range(7)]
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
+                text = _hashed_words(text) if hashed else text
                 if len(text) < length:
                     continue
                 places, hashes, several = find_anchors(np.frombuffer(text, np.uint8), length)
@@ -195,14 +209,15 @@ def _halves(length: int):
     return split
 
 
-def repeated_spans(texts: DataFrame, length: int = 400, shard_contexts: int | None = None) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int = 400, shard_contexts: int | None = None, hashed: bool = False) -> DataFrame:
     """Spans (key, start, end) in bytes that cover all strings of ``length`` bytes found more than once.
 
     ``texts`` has a binary ``text`` and a binary ``key`` that is equal for equal texts only. Spans may
-    overlap. ``shard_contexts`` is how many contexts of one anchor go to one shard.
+    overlap. ``shard_contexts`` is how many contexts of one anchor go to one shard. With ``hashed``,
+    words are replaced by their hashes first, and lengths and spans are in bytes of these.
     """
     shard_contexts = shard_contexts or SHARD_BYTES // (2 * length)
-    anchors = written(texts.mapInArrow(_contexts(length), f"{_CONTEXT}, weight int"), "passages")
+    anchors = written(texts.mapInArrow(_contexts(length, hashed), f"{_CONTEXT}, weight int"), "passages")
     again = anchors.groupBy("core").agg(F.sum("weight").alias("n")).where("n > 1").select("core")
     shared = written(anchors.join(again, "core").drop("weight"), "passages")
     contexts = shared.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "anchor", "low", "high")).alias("one"))
@@ -213,6 +228,7 @@ def repeated_spans(texts: DataFrame, length: int = 400, shard_contexts: int | No
     ends = contexts.join(ends, "core").select("one.key", F.struct("core", "whole", "one.*", (F.col("n") == 1).alias("want"), "members").alias("end"))
     ends = ends.groupBy("key").agg(F.collect_list("end").alias("ends"))  # as many as one text has
     cut = F.transform("ends", lambda e: e.withField("data", F.call_function("substring", F.col("text"), e["low"] + 1, e["high"] - e["low"] + length)))
+    texts = texts.mapInArrow(_hash_texts, "key binary, text binary") if hashed else texts
     texts = texts.groupBy("key").agg(F.first("text").alias("text"))
     live = written(texts.join(ends, "key").select(F.explode(cut).alias("end")).select("end.*"), "passages")
     live = live.withColumns({c: F.lit(None).cast("int") for c in ("near", "far")})
@@ -237,15 +253,6 @@ def repeated_spans(texts: DataFrame, length: int = 400, shard_contexts: int | No
     return reduce(DataFrame.unionByName, searched, whole)
 
 
-def _hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each word by its hash. Words are runs of anything but ASCII white space; punctuation around them doesn't count."""
-    marks = string.punctuation.encode()
-    for batch in batches:
-        words = ([w.strip(marks) for w in text.split()] for text in batch.column("text").to_pylist())
-        hashed = [np.fromiter(map(xxh3_64_intdigest, w), "<u8", len(w)).tobytes() for w in words]
-        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(hashed, pa.binary())], ["key", "text"])
-
-
 def _in_bytes(text: bytes, spans: list[dict]) -> Iterator[tuple[int, int]]:
     """Spans (start, end) in bytes of ``text``. Those in hashed words cover the words that they hold as a whole."""
     places = [m.span() for m in re.finditer(rb"\S+", text)] if any(s["hashed"] for s in spans) else []
@@ -297,8 +304,8 @@ def remove_repeated_passages(
     texts = docs.select(key.alias("key"), text.alias("text"))
     spans = repeated_spans(texts, length, shard_contexts).withColumn("hashed", F.lit(False))
     if words:
-        hashed = texts.mapInArrow(_hashed_words, "key binary, text binary")
-        spans = spans.unionByName(repeated_spans(hashed, words * WORD_BYTES, shard_contexts).withColumn("hashed", F.lit(True)))
+        runs = repeated_spans(texts, words * WORD_BYTES, shard_contexts, hashed=True)
+        spans = spans.unionByName(runs.withColumn("hashed", F.lit(True)))
     spans = written(spans.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end", "hashed")).alias("spans")), "passages")
     spans = spans.select(F.col("key").alias("__key"), F.col("spans").alias("__spans"))
     joined = docs.withColumn("__text_key", key).join(spans, F.col("__text_key") == F.col("__key"), "left")
