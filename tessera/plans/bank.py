@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import new_run_dir, new_version_dir
@@ -41,11 +41,13 @@ FEATURE_COLUMNS = (
 MONEY_COLUMNS = [c for c in FEATURE_COLUMNS if c.startswith("amount")]
 
 
-def _as_of_column(as_of: dt.date | str | None) -> Column:
+def _as_of_column(as_of: dt.date | str | Column | None) -> Column:
+    if isinstance(as_of, Column):
+        return as_of
     return F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
 
 
-def age_column(birth_date: Column, as_of: dt.date | str | None = None) -> Column:
+def age_column(birth_date: Column, as_of: dt.date | str | Column | None = None) -> Column:
     """Completed years from ``birth_date`` to ``as_of`` (default: today).
 
     The year difference, less one when the birthday (month, day) falls after the as-of day, so a
@@ -63,8 +65,8 @@ def customer_age(customers: DataFrame, as_of: dt.date | str | None = None) -> Da
     return customers.select("customer_id", age_column(F.col("birth_date"), as_of).alias("age"))
 
 
-def account_activity(transactions: DataFrame) -> DataFrame:
-    """One row per account_id: counts by direction and type, and sums of negative and positive amounts."""
+def account_activity(transactions: DataFrame, *by: str) -> DataFrame:
+    """One row per account_id (and ``by``): counts by direction and type, and sums of negative and positive amounts."""
     t = F.col("txn_type")
     a = F.col("amount")
     aggs = [
@@ -74,13 +76,24 @@ def account_activity(transactions: DataFrame) -> DataFrame:
         F.sum(F.when(a < 0, a)).alias("sum_neg"),
         F.sum(F.when(a > 0, a)).alias("sum_pos"),
     ]
-    return transactions.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(*aggs)
+    return transactions.where(F.col("account_id").isNotNull()).groupBy("account_id", *by).agg(*aggs)
 
 
 def customer_account_totals(accounts: DataFrame, activity: DataFrame) -> DataFrame:
     """Sum per-account activity to the customer, split by account type."""
     acc = accounts.where(F.col("customer_id").isNotNull()).select("account_id", "customer_id", "account_type")
     joined = acc.join(activity, "account_id", "left")
+    return joined.groupBy("customer_id").agg(*_account_counts(), *_transaction_totals())
+
+
+def _account_counts() -> list[Column]:
+    """Accounts held, in all and by type."""
+    typ = F.col("account_type")
+    return [F.count("account_id").alias("account_count"), *[F.count_if(typ == k).alias(f"accounts_{name}") for k, name in ACCOUNT_TYPES.items()]]
+
+
+def _transaction_totals() -> list[Column]:
+    """Sums of per-account activity: counts by direction and type, amounts by sign and account type."""
     typ = F.col("account_type")
 
     def total(c: str) -> Column:
@@ -89,19 +102,16 @@ def customer_account_totals(accounts: DataFrame, activity: DataFrame) -> DataFra
     def money(c: Column) -> Column:
         return F.coalesce(F.sum(c), F.lit(0))
 
-    aggs = [
+    return [
         total("n_out").alias("txn_count_out"),
         total("n_in").alias("txn_count_in"),
         money(F.col("sum_neg")).alias("amount_out"),
         money(F.col("sum_pos")).alias("amount_in"),
-        F.count("account_id").alias("account_count"),
-        *[F.count_if(typ == k).alias(f"accounts_{name}") for k, name in ACCOUNT_TYPES.items()],
         *[total(f"n_type_{k}").alias(f"txn_out_type_{k}") for k in OUT_TYPES],
         *[total(f"n_type_{k}").alias(f"txn_in_type_{k}") for k in IN_TYPES],
         *[money(F.when(typ == k, F.col("sum_neg"))).alias(f"amount_out_account_type_{k}") for k in ACCOUNT_TYPES],
         *[money(F.when(typ == k, F.col("sum_pos"))).alias(f"amount_in_account_type_{k}") for k in ACCOUNT_TYPES],
     ]
-    return joined.groupBy("customer_id").agg(*aggs)
 
 
 def attach_to_customers(customers: DataFrame, totals: DataFrame, as_of: dt.date | str | None) -> DataFrame:
@@ -109,9 +119,14 @@ def attach_to_customers(customers: DataFrame, totals: DataFrame, as_of: dt.date
     out = customers.select("customer_id", age_column(F.col("birth_date"), as_of).alias("age")).join(
         totals, "customer_id", "left"
     )
+    return _filled(out).select(*FEATURE_COLUMNS)
+
+
+def _filled(features: DataFrame) -> DataFrame:
+    """Every count and amount with 0 for nothing and its final type."""
     filled = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in FEATURE_COLUMNS[2:] if c not in MONEY_COLUMNS}
     filled.update({c: F.coalesce(F.col(c), F.lit(0)).cast(MONEY) for c in MONEY_COLUMNS})
-    return out.withColumns(filled).select(*FEATURE_COLUMNS)
+    return features.withColumns(filled)
 
 
 def customer_features(
@@ -122,6 +137,66 @@ def customer_features(
     return attach_to_customers(customers, totals, as_of)
 
 
+def activity_months(transactions: DataFrame) -> list[dt.date]:
+    """First days of the months with dated transactions, in order. The calendar bounds how many there are."""
+    months = transactions.where(F.col("txn_date").isNotNull()).select(F.trunc("txn_date", "MM").alias("month")).distinct()
+    return sorted(r.month for r in months.collect())
+
+
+def monthly_customer_features(customers: DataFrame, accounts: DataFrame, transactions: DataFrame, months: list[dt.date] | None = None) -> DataFrame:
+    """The feature table as it stood at the end of every month: one row per customer and month.
+
+    ``months`` (first days, in order) default to those with dated transactions. A row holds the transactions up to its
+    month's last day; undated ones count nowhere. Accounts carry no date and count in every month.
+
+    Totals only change in months with transactions. So they are summed up over those months alone, and each sum is
+    then repeated until the next change: the complete calendar is filled in last, without another shuffle.
+    """
+    months = activity_months(transactions) if months is None else months
+    dated = transactions.where(F.col("txn_date").isNotNull()).withColumn("month", F.trunc("txn_date", "MM"))
+    owned = accounts.where(F.col("customer_id").isNotNull()).select("account_id", "customer_id", "account_type")
+    moved = account_activity(dated, "month").join(owned, "account_id").groupBy("customer_id", "month").agg(*_transaction_totals())
+
+    so_far = Window.partitionBy("customer_id").orderBy("changed")
+    sums = [c for c in FEATURE_COLUMNS if c.startswith(("txn", "amount"))]
+    totals = moved.withColumnRenamed("month", "changed").select(
+        "customer_id", "changed", F.lead("changed").over(so_far).alias("until"), F.lag("changed").over(so_far).isNull().alias("is_first"),
+        *[F.sum(c).over(so_far).alias(c) for c in sums],
+    )
+    held = owned.groupBy("customer_id").agg(*_account_counts())
+    rows = customers.select("customer_id", "birth_date").join(held, "customer_id", "left").join(totals, "customer_id", "left")
+
+    # A customer's first row also stands for the months before it, and the only row of one who never moved money for all.
+    calendar = F.array(*[F.lit(m) for m in months]).cast("array<date>")
+    here = F.filter(calendar, lambda m: (F.coalesce("is_first", F.lit(True)) | (m >= F.col("changed"))) & (F.col("until").isNull() | (m < F.col("until"))))
+    filled = rows.withColumn("month", F.explode(here)).withColumns({c: F.when(F.col("month") >= F.col("changed"), F.col(c)) for c in sums})
+    aged = _filled(filled).withColumn("age", age_column(F.col("birth_date"), F.last_day("month")))
+    return aged.select("customer_id", "month", *FEATURE_COLUMNS[1:])
+
+
+# Why a transaction reaches a customer or doesn't, in the order of the tests.
+RECONCILED = ("no_account_id", "unknown_account", "no_customer_id", "unknown_customer", "counted")
+
+
+def transaction_reconciliation(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """How many transactions and how much money reach a customer, and why the rest doesn't: always five rows.
+
+    Transactions are summed per account first, so a busy account costs nothing extra and the joins see one row each.
+    """
+    amount = F.col("amount")
+    sums = F.count("*").alias("transactions"), F.sum(F.when(amount < 0, amount)).alias("amount_out"), F.sum(F.when(amount > 0, amount)).alias("amount_in")
+    per_account = transactions.groupBy("account_id").agg(*sums)
+    owners = accounts.select("account_id", "customer_id", F.lit(True).alias("has_account"))
+    known = customers.select("customer_id", F.lit(True).alias("has_customer"))
+    tests = F.col("account_id").isNull(), F.col("has_account").isNull(), F.col("customer_id").isNull(), F.col("has_customer").isNull()
+    outcome = F.coalesce(*[F.when(test, F.lit(name)) for test, name in zip(tests, RECONCILED)], F.lit(RECONCILED[-1]))
+    found = per_account.join(owners, "account_id", "left").join(known, "customer_id", "left").withColumn("outcome", outcome)
+    totals = found.groupBy("outcome").agg(*[F.sum(c).alias(c) for c in ("transactions", "amount_out", "amount_in")])
+    every = transactions.sparkSession.createDataFrame([(name,) for name in RECONCILED], "outcome string")
+    types = {"transactions": "bigint", "amount_out": "decimal(25,2)", "amount_in": "decimal(25,2)"}
+    return every.join(totals, "outcome", "left").select("outcome", *[F.coalesce(F.col(c).cast(t), F.lit(0).cast(t)).alias(c) for c, t in types.items()])
+
+
 def customer_account_links(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each customer with each of its accounts; customers with none keep one row of nulls.
 
@@ -192,6 +267,18 @@ def customer_features_job(
     return spark.read.parquet(path)
 
 
+def monthly_customer_features_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the feature table of every month's end to ``output`` (default: a new folder) and return it."""
+    path = output or new_run_dir(spark, "monthly_customer_features")
+    monthly_customer_features(*_bank(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def transaction_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and amounts by whether, and why not, they reach a customer."""
+    return transaction_reconciliation(*_bank(spark, data_dir))
+
+
 def customer_age_job(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = FEATURE_DATE) -> DataFrame:
     """Age of every customer at ``as_of``."""
     return customer_age(read_table(spark, data_dir, "customers"), as_of)
@@ -327,3 +414,49 @@ FROM customers c
 LEFT JOIN accounts a ON a.customer_id = c.customer_id
 LEFT JOIN transactions t ON t.account_id = a.account_id
 """
+
+MONTHLY_CUSTOMER_FEATURES_SQL = """
+WITH months AS (SELECT DISTINCT CAST(date_trunc('month', txn_date) AS DATE) AS month FROM transactions WHERE txn_date IS NOT NULL),
+lines AS (
+  SELECT a.customer_id, a.account_type, t.txn_date, t.txn_type AS k, t.amount
+  FROM accounts a JOIN transactions t USING (account_id)),
+held AS (
+  SELECT customer_id, count(*) AS n, count(*) FILTER (WHERE account_type = 0) AS b0, count(*) FILTER (WHERE account_type = 1) AS b1,
+         count(*) FILTER (WHERE account_type = 2) AS b2, count(*) FILTER (WHERE account_type = 3) AS b3
+  FROM accounts GROUP BY customer_id),
+moved AS (
+  SELECT c.customer_id, c.birth_date, m.month, last_day(m.month) AS d,
+         count(*) FILTER (WHERE k >= 3) AS n_out, count(*) FILTER (WHERE k < 3) AS n_in,
+         coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS a_out, coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS a_in,
+         count(*) FILTER (WHERE k = 3) AS k3, count(*) FILTER (WHERE k = 4) AS k4, count(*) FILTER (WHERE k = 5) AS k5,
+         count(*) FILTER (WHERE k = 6) AS k6, count(*) FILTER (WHERE k = 7) AS k7,
+         count(*) FILTER (WHERE k = 0) AS k0, count(*) FILTER (WHERE k = 1) AS k1, count(*) FILTER (WHERE k = 2) AS k2,
+         coalesce(sum(amount) FILTER (WHERE amount < 0 AND account_type = 0), 0) AS o0,
+         coalesce(sum(amount) FILTER (WHERE amount < 0 AND account_type = 1), 0) AS o1,
+         coalesce(sum(amount) FILTER (WHERE amount < 0 AND account_type = 2), 0) AS o2,
+         coalesce(sum(amount) FILTER (WHERE amount < 0 AND account_type = 3), 0) AS o3,
+         coalesce(sum(amount) FILTER (WHERE amount > 0 AND account_type = 0), 0) AS i0,
+         coalesce(sum(amount) FILTER (WHERE amount > 0 AND account_type = 1), 0) AS i1,
+         coalesce(sum(amount) FILTER (WHERE amount > 0 AND account_type = 2), 0) AS i2,
+         coalesce(sum(amount) FILTER (WHERE amount > 0 AND account_type = 3), 0) AS i3
+  FROM customers c CROSS JOIN months m LEFT JOIN lines l ON l.customer_id = c.customer_id AND l.txn_date <= last_day(m.month)
+  GROUP BY ALL)
+SELECT customer_id, month,
+       year(d) - year(birth_date) - CASE WHEN month(birth_date) * 100 + day(birth_date) > month(d) * 100 + day(d) THEN 1 ELSE 0 END AS age,
+       n_out, n_in, a_out, a_in, coalesce(n, 0), coalesce(b0, 0), coalesce(b1, 0), coalesce(b2, 0), coalesce(b3, 0),
+       k3, k4, k5, k6, k7, k0, k1, k2, o0, o1, o2, o3, i0, i1, i2, i3
+FROM moved LEFT JOIN held USING (customer_id)
+"""
+
+TRANSACTION_RECONCILIATION_SQL = """
+WITH outcomes(outcome) AS (VALUES ('no_account_id'), ('unknown_account'), ('no_customer_id'), ('unknown_customer'), ('counted')),
+lines AS (
+  SELECT t.amount,
+         CASE WHEN t.account_id IS NULL THEN 'no_account_id' WHEN a.account_id IS NULL THEN 'unknown_account'
+              WHEN a.customer_id IS NULL THEN 'no_customer_id' WHEN c.customer_id IS NULL THEN 'unknown_customer' ELSE 'counted' END AS outcome
+  FROM transactions t LEFT JOIN accounts a USING (account_id) LEFT JOIN customers c ON c.customer_id = a.customer_id)
+SELECT o.outcome, count(l.outcome) AS transactions,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(25,2)) AS amount_out,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(25,2)) AS amount_in
+FROM outcomes o LEFT JOIN lines l USING (outcome) GROUP BY o.outcome
+"""

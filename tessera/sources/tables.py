@@ -31,6 +31,8 @@ SCHEMAS: dict[str, str] = {
     "true_news": "article_id BIGINT, title STRING, text STRING, subject STRING, date STRING",
     "fake_news": "article_id BIGINT, title STRING, text STRING, subject STRING, date STRING",
     "lexicon": "kind STRING, term STRING, value STRING, weight DECIMAL(6,3)",
+    "rated_terms": "term STRING, kind STRING, weight DECIMAL(6,3)",
+    "tagged_words": "sentence_id BIGINT, position BIGINT, form STRING, tag STRING, lemma STRING",
     "movements": (
         "seq BIGINT, basket_id BIGINT, op STRING, product STRING, quantity STRING, "
         "purchase_price STRING, selling_price STRING, entered_at TIMESTAMP"

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "customers", "accounts", "transactions", "posts", "prices", "accidents", "countries",
-    "true_news", "fake_news", "lexicon", "movements",
+    "true_news", "fake_news", "lexicon", "movements", "rated_terms", "tagged_words",
 )
 
 

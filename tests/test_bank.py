@@ -27,6 +27,7 @@ def test_customer_features_one_row_per_customer(spark, sf001):
         ("account_activity_job", bank.ACCOUNT_ACTIVITY_SQL),
         ("customer_account_links_job", bank.CUSTOMER_ACCOUNT_LINKS_SQL),
         ("customer_transaction_lines_job", bank.CUSTOMER_TRANSACTION_LINES_SQL),
+        ("transaction_reconciliation_job", bank.TRANSACTION_RECONCILIATION_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -76,3 +77,35 @@ def test_transaction_lines_by_direction_match_sql(spark, sf001, direction, test)
         f"LEFT JOIN transactions t ON t.account_id = a.account_id AND {test}",
     )
     assert_matches_sql(bank.customer_transaction_lines_job(spark, sf001, direction), sql, sf001)
+
+
+def test_monthly_features_match_reference_sql(spark, data_root):
+    assert_matches_sql(bank.monthly_customer_features_job(spark, f"{data_root}/odd"), bank.MONTHLY_CUSTOMER_FEATURES_SQL, f"{data_root}/odd")
+
+
+def test_months_agree_with_the_feature_table_and_keep_their_past(spark, sf0001):
+    customers, accounts, transactions = bank._bank(spark, sf0001)
+    transactions = transactions.where("txn_date is not null")
+    monthly = bank.monthly_customer_features(customers, accounts, transactions)
+    months = bank.activity_months(transactions)
+    last = monthly.where(bank.F.col("month") == months[-1]).drop("month").collect()
+    as_of = bank.F.last_day(bank.F.lit(months[-1]))
+    assert sorted(map(tuple, last)) == sorted(map(tuple, bank.customer_features(customers, accounts, transactions, as_of).collect()))
+    # Without the last three months, the earlier rows stay as they are.
+    cut = transactions.where(bank.F.col("txn_date") < months[-3])
+    earlier = monthly.where(bank.F.col("month") < months[-3]).collect()
+    assert sorted(map(tuple, earlier), key=str) == sorted(map(tuple, bank.monthly_customer_features(customers, accounts, cut).collect()), key=str)
+
+
+def test_no_transactions_give_no_months_and_five_empty_outcomes(spark, sf0001):
+    customers, accounts, transactions = bank._bank(spark, sf0001)
+    assert bank.monthly_customer_features(customers, accounts, transactions.limit(0)).count() == 0
+    rows = bank.transaction_reconciliation(customers, accounts, transactions.limit(0)).collect()
+    assert sorted((r.outcome, r.transactions, r.amount_in) for r in rows) == sorted((o, 0, Decimal(0)) for o in bank.RECONCILED)
+
+
+def test_counted_transactions_add_up_to_the_features(spark, sf001):
+    rows = {r.outcome: r for r in bank.transaction_reconciliation_job(spark, sf001).collect()}
+    sums = bank.customer_features(*bank._bank(spark, sf001)).agg(bank.F.sum("amount_out"), bank.F.sum("amount_in")).first()
+    assert (rows["counted"].amount_out, rows["counted"].amount_in) == tuple(sums)
+    assert sum(r.transactions for r in rows.values()) == bank.read_table(spark, sf001, "transactions").count()
