@@ -1,16 +1,16 @@
 """The main text of web pages: flat text blocks, classified by a decision tree.
 
 A block is judged by its own number of words and share of linked words, by those of the blocks before and after it, and
-by whether the markup places it in an article or beside one. The tree is trained on a small labelled table and then
-becomes a column expression, so only the cutting of HTML into blocks runs in Python.
+by whether the markup places it in an article or beside one. The tree is trained on a small labelled table; it is then a
+few nested tests that go along to the tasks that cut the pages into blocks.
 """
 
 from __future__ import annotations
 
 import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.inputs import read_table
@@ -19,33 +19,69 @@ from tessera.llm.sample_pages import labelled_pages
 
 #: Depth of the tree, and the fewest labelled blocks that a leaf may rest on.
 DEPTH, SMALLEST_LEAF = 8, 4
-BLOCKS = "array<struct<text:string,words:int,linked:int,in_main:boolean,beside:boolean>>"
+_NO_BLOCK = Block("", 0, 0, False, False)
 
 
-def _features(before: Column, here: Column, after: Column) -> list[Column]:
-    """Words and share of linked words of three blocks in a row, and the markup's hints; no block counts as 0 words."""
-    sizes = [F.coalesce(block["words"], F.lit(0)).cast("double") for block in (before, here, after)]
-    links = [F.coalesce(block["linked"] / F.greatest(block["words"], F.lit(1)), F.lit(0.0)) for block in (before, here, after)]
-    near = [F.coalesce(block["in_main"] & ~block["beside"], F.lit(False)).cast("double") for block in (before, after)]
-    return [*sizes, *links, here["in_main"].cast("double"), here["beside"].cast("double"), *near]
+def block_features(blocks: list[Block]) -> list[list[float]]:
+    """Words and share of linked words of each block and its neighbours, and what the markup says of them."""
+    found = []
+    for before, here, after in zip([_NO_BLOCK, *blocks], blocks, [*blocks[1:], _NO_BLOCK]):
+        three = (before, here, after)
+        sizes = [float(b.words) for b in three]
+        links = [b.linked / max(1, b.words) for b in three]
+        found.append([*sizes, *links, float(here.in_main), float(here.beside), *(float(b.in_main and not b.beside) for b in (before, after))])
+    return found
 
 
-def _around(blocks: Column, i: Column) -> list[Column]:
-    return _features(F.get(blocks, i - 1), F.get(blocks, i), F.get(blocks, i + 1))
+class MainTextTree:
+    """A trained tree: a node is True or False (main text or not), or (feature, limit, node up to the limit, node above)."""
 
+    def __init__(self, root: bool | tuple):
+        self.root = root
 
-def fit_main_text_tree(spark: SparkSession, pages: list[list[tuple[Block, bool]]] | None = None) -> dict:
-    """Train the tree on labelled pages (default: those of ``sample_pages``).
+    def is_main(self, features: list[float]) -> bool:
+        node = self.root
+        while isinstance(node, tuple):
+            feature, limit, low, high = node
+            node = low if features[feature] <= limit else high
+        return node
 
-    A node is {"main": bool}, or {"feature": number, "limit": value, "low": node, "high": node}; a block goes low if the
-    feature is at most the limit.
-    """
+    def main_text(self, html: str | None) -> str:
+        blocks = page_blocks(html)
+        return "\n\n".join(b.text for b, features in zip(blocks, block_features(blocks)) if self.is_main(features))
+
+
+def fit_main_text_tree(spark: SparkSession, pages: list[list[tuple[Block, bool]]] | None = None) -> MainTextTree:
+    """Train the tree on pages given as lists of (block, whether it is main text); by default on those of ``sample_pages``."""
     pages = labelled_pages() if pages is None else pages
-    rows = [([tuple(block) for block, _ in page], [main for _, main in page]) for page in pages]
-    table = spark.createDataFrame(rows, f"blocks {BLOCKS}, main array<boolean>").coalesce(1)
-    each = table.select(F.explode(F.transform("blocks", lambda _, i: F.struct(F.array(*_around(F.col("blocks"), i)).alias("x"), F.get("main", i).cast("double").alias("label")))).alias("b"))
-    as_vector = F.udf(Vectors.dense, "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>") if False else None
-    from pyspark.ml.functions import array_to_vector
-
-    tree = DecisionTreeClassifier(maxDepth=DEPTH, minInstancesPerNode=SMALLEST_LEAF, maxBins=256, seed=1).fit(each.select(array_to_vector("b.x").alias("features"), "b.label"))
-    return _node(tree._java_obj.rootNode())
+    rows = [(x, float(main)) for page in pages for x, (_, main) in zip(block_features([block for block, _ in page]), page)]
+    table = spark.createDataFrame(rows, "x array<double>, label double").select(array_to_vector("x").alias("features"), "label")
+    model = DecisionTreeClassifier(maxDepth=DEPTH, minInstancesPerNode=SMALLEST_LEAF, maxBins=256, seed=1).fit(table)
+
+    def node(found):
+        if found.subtreeDepth() == 0:
+            return found.prediction() == 1.0
+        split = found.split()
+        return split.featureIndex(), split.threshold(), node(found.leftChild()), node(found.rightChild())
+
+    return MainTextTree(node(model._call_java("rootNode")))
+
+
+def extract_main_text(pages: DataFrame, tree: MainTextTree, html_column: str = "html") -> DataFrame:
+    """``pages`` with ``text``, the main text of each page, and ``n_chars``, its length; columns of these names are replaced.
+
+    White space within a block is one space, and blocks are joined by an empty line in the order of the page. Null and
+    empty pages, and pages without an article, have an empty text. Every row stays, repeated ones too.
+    """
+
+    @F.pandas_udf("string")
+    def text_of(html: pd.Series) -> pd.Series:
+        return html.map(tree.main_text)
+
+    return pages.withColumn("text", text_of(F.col(html_column))).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of all ``pages``."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, fit_main_text_tree(spark)).drop("html")

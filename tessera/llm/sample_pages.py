@@ -24,6 +24,7 @@ LAYOUTS = (
     f"<table><tr><td>{_LINKS}</td><td>{_TEXT}{_LIST}<p>T9-60</p></td></tr><tr><td>O3-8</td></tr></table>",
     f"<div class='cookie-notice'><p>O12-50</p></div>{_LINKS}{_TEXT}<form><p>O2-20</p></form>{_LINKS}",
     f"<nav>{_LINKS}</nav><article>T1-30</article><footer>O2-9</footer>",
+    "<article><p>T1-60</p></article>",
 )
 
 
