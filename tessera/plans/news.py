@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tessera.functions.text import NewsLookups, clean_body, strip_ws, topic_tokens, with_clean_title
 from tessera.operators.profiling import profile_table
 from tessera.operators.ranking import with_global_position
-from tessera.sources.tables import read_table
+from tessera.sources.csv import read_quoted_csv
+from tessera.sources.tables import SCHEMAS, read_table
 
 ARTICLE_COLUMNS = ["article_id", "title", "text", "subject", "date", "truthful"]
 # Publication date patterns, tried in order (English month names in any case; yy is 20yy).
@@ -30,6 +31,12 @@ def label_and_union(true_news: DataFrame, fake_news: DataFrame) -> DataFrame:
     )
 
 
+def articles_from_csv(spark: SparkSession, reliable: str, fake: str) -> DataFrame:
+    """Both corpora from headed CSV exports, labelled and stacked. Texts keep their quotes, line breaks and outer spaces; empty ones are null."""
+    stacked = label_and_union(read_quoted_csv(spark, reliable, SCHEMAS["true_news"]), read_quoted_csv(spark, fake, SCHEMAS["fake_news"]))
+    return stacked.select("article_id", *(F.nullif(c, F.lit("")).alias(c) for c in ("title", "text", "subject", "date")), "truthful")
+
+
 def keyed_hash(seed: int, key: str = "article_id") -> Column:
     """Lower-case hex MD5 of '<seed>:<key>' — the same on every run and layout."""
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))

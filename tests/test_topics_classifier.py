@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -70,6 +71,19 @@ def test_top_title_terms_exact_and_approximate(spark, data_root, folder):
             assert t in approx
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fake_title_markers(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    words = T.news_text(spark, d)
+    titles = T.with_clean_title(T.labelled_articles(spark, d), "title", "clean_title", words)
+    counts = {0: Counter(), 1: Counter()}
+    for r in titles.select("truthful", "clean_title").collect():
+        counts[r.truthful].update({w for w in re.findall(r"\w{2,}", r.clean_title or "") if w not in words.stopwords})
+    rank = lambda t: (-(counts[0][t] + 1) / (counts[1][t] + 1), -counts[0][t], t)
+    best = sorted(counts[0] | counts[1], key=rank)[:10]
+    assert [tuple(r) for r in T.fake_title_markers_job(spark, d).collect()] == [(i, t, counts[0][t], counts[1][t]) for i, t in enumerate(best, 1)]
+
+
 def test_approximate_terms_when_all_are_equally_rare(spark):
     titles = spark.range(20_000).select(T.F.concat(T.F.lit("word"), T.F.col("id")).alias("clean_title"))
     assert [r.est_count for r in T.approx_top_title_terms(titles, []).collect()] == [1] * 10
