@@ -21,8 +21,6 @@ from tessera.llm.vectors import matrix, usable
 QUERY_BLOCK, VECTOR_BLOCK = 512, 4096
 #: Lists merged in one step.
 FAN_IN = 64
-#: Components beyond this count as this, so that sums of products stay exact.
-_LARGEST = 1 << 20
 #: Below every score: a query is no result of its own.
 _NO_RESULT = -(1 << 62)
 _BLOCKS = "width int, ids binary, vectors binary"
@@ -33,7 +31,7 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
 
     def block(width: int, ids: list[int], vectors: list[np.ndarray]) -> pa.RecordBatch:
         order = np.argsort(np.array(ids, np.int64), kind="stable")
-        data = np.array(ids, np.int64)[order].tobytes(), np.array(vectors, np.float32)[order].tobytes()
+        data = np.array(ids, np.int64)[order].tobytes(), np.array(vectors, np.float64)[order].tobytes()
         return pa.RecordBatch.from_arrays([pa.array([width], pa.int32()), *(pa.array([x], pa.binary()) for x in data)], ["width", "ids", "vectors"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,6 +51,21 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(pack, _BLOCKS)
 
 
+def _best_places(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's ``n`` best vectors and their scores, ties to the earlier one. Those marked in ``own`` score _NO_RESULT."""
+    if np.abs(queries).max() * np.abs(vectors).max() * vectors.shape[1] * VECTOR_BLOCK < -_NO_RESULT:
+        # Floating point holds these sums exactly, and one number can order by score, then by place.
+        keys = (queries @ vectors.T).astype(np.int64) * VECTOR_BLOCK + (VECTOR_BLOCK - 1 - np.arange(len(vectors)))
+        keys[own] = _NO_RESULT
+        best = np.argpartition(-keys, n - 1, axis=1)[:, :n]
+        keys = np.take_along_axis(keys, best, axis=1)
+        return best, np.where(keys > _NO_RESULT, keys // VECTOR_BLOCK, _NO_RESULT)
+    scores = queries.astype(np.int64) @ vectors.astype(np.int64).T
+    scores[own] = _NO_RESULT
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+    return best, np.take_along_axis(scores, best, axis=1)
+
+
 def _best_of_block(k: int):
     """Multiply two blocks and keep each query's ``k`` best vectors, ties to the smaller id."""
 
@@ -60,15 +73,11 @@ def _best_of_block(k: int):
         for batch in batches:
             for row in batch.to_pylist():
                 queries, ids = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
-                left, right = (matrix(row[c], row["width"], np.float32).astype(float) for c in ("queries", "vectors"))
-                # One number orders by score, then by place in the block, which is in order of id.
-                keys = (left @ right.T).astype(np.int64) * VECTOR_BLOCK + (VECTOR_BLOCK - 1 - np.arange(len(ids)))
-                keys[queries[:, None] == ids] = _NO_RESULT
+                left, right = (matrix(row[c], row["width"]) for c in ("queries", "vectors"))
                 n = min(k, len(ids))
-                best = np.argpartition(-keys, n - 1, axis=1)[:, :n] if n < len(ids) else np.tile(np.arange(n), (len(queries), 1))
-                scores = np.take_along_axis(keys, best, axis=1)
+                best, scores = _best_places(left, right, queries[:, None] == ids, n)
                 real = scores > _NO_RESULT
-                columns = np.repeat(queries, n)[real.ravel()], -(scores // VECTOR_BLOCK)[real], ids[best][real]
+                columns = np.repeat(queries, n)[real.ravel()], -scores[real], ids[best][real]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "loss", "id"])
 
     return search
@@ -79,10 +88,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0
 
     Components are multiplied by ``scale`` and rounded down; the score is the inner product, a whole
     number, and ties go to the smaller id. A query has fewer results if there are fewer other rows.
-    Vectors that are null or empty or hold null, NaN or infinite components take no part, as queries
+    Scores are exact as long as they stay within 2^62. Vectors that are null or empty or hold null, NaN or infinite components take no part, as queries
     or as results, nor do rows without an id; vectors are only compared with others of their width.
     """
-    whole = F.transform(vector_column, lambda x: F.greatest(F.least(F.floor(x.cast("double") * scale), F.lit(_LARGEST)), F.lit(-_LARGEST)).cast("float"))
+    whole = F.transform(vector_column, lambda x: F.floor(x.cast("double") * scale).cast("double"))
     rows = vectors.where(usable(F.col(vector_column)) & F.col(id_column).isNotNull())
     rows = rows.select(F.col(id_column).cast("long").alias("id"), whole.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     shards = written(_blocks(rows.select("id", "vector"), VECTOR_BLOCK), "search")
