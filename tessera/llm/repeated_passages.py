@@ -315,7 +315,11 @@ def remove_repeated_passages(
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of all ``documents`` without passages of 400 bytes or more that occur again."""
+    """What is left of all ``documents`` without passages of 400 bytes or more that occur again.
+
+    ``text`` is what is left to read: characters that were cut in two are replaced by U+FFFD there; the hash is of the bytes kept.
+    """
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"), whole_characters=False)
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
-    return cut.select("doc_id", size.alias("n_bytes"), "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+    left = F.make_valid_utf8(F.col("cut.kept").cast("string")).alias("text")
+    return cut.select("doc_id", size.alias("n_bytes"), "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"), left)
