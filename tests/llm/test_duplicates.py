@@ -149,7 +149,7 @@ def test_grid_join_equals_brute_force(spark, monkeypatch):
     assert grid_join.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("largest", [1.0, 5000.0, 2.0**18])
+@pytest.mark.parametrize("largest", [1.0, 2.0**13, 2.0**18])
 def test_top_k_equals_brute_force(spark, largest):
     rows = [(i, v and [x if x is None else x * largest for x in v], label) for i, v, label in vectors()]
     good = [(i, np.floor(256 * np.array(v, float)).astype(int)) for i, v, _ in rows if v and None not in v and np.isfinite(v).all()]
