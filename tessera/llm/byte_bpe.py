@@ -60,6 +60,11 @@ class ByteBpe(MergeRanks):
             trie.add_word(token.decode("latin-1"), rank)
         return trie.longest_prefix
 
+    @cached_property
+    def _widest(self) -> int:
+        """The bytes of the longest entry."""
+        return max(map(len, self.ranks), default=0)
+
     @cached_property
     def _longest(self) -> UnitMemo:
         """The longest entry that a beginning of an entry starts with."""
@@ -85,24 +90,24 @@ class ByteBpe(MergeRanks):
         if (whole := self.ranks.get(data)) is not None:
             return [whole]
         tokens, adjacent, shorter, reach, longest = self.tokens, self.adjacent, self._shorter, self._reach, self._longest
-        rest, size, at = data.decode("latin-1"), len(data), 0
+        text, size, at, widest = data.decode("latin-1"), len(data), 0, self._widest
         out: list[int] = []
         closed: set[int] = set()  # places from which the rest can't be encoded
-        token = longest[rest[: reach(rest)]]
+        ahead = text[:widest]  # no entry reaches further
+        token = longest[ahead[: reach(ahead)]]
         while True:
             end = at + len(tokens[token])
             if (not out or adjacent[out[-1] << 32 | token]) and end not in closed:
                 out.append(token)
                 if end == size:
                     return out
-                rest, at = rest[end - at :], end
-                token = longest[rest[: reach(rest)]]
+                at, ahead = end, text[end : end + widest]
+                token = longest[ahead[: reach(ahead)]]
                 continue
             while (token := shorter[token]) is None:
                 closed.add(at)
                 token = out.pop()
                 at -= len(tokens[token])
-                rest = data[at:].decode("latin-1")
 
     def _encode_unit(self, unit: str) -> bytes:
         # A word is one match; anything else is split.
