@@ -166,9 +166,11 @@ def pack_documents(
         tasks = -(-count // ITEMS_PER_TASK)
         packed = written(left.repartition(tasks).mapInArrow(again, schema), "packing")
         after = packed.count()
-        if tasks == 1 or after > 0.99 * count:
+        if tasks == 1:
             left = packed
             break
+        if after > 0.99 * count:  # no task has two sequences left that fit together, so only those up to half full can still merge
+            full = F.col("size") > capacity // 2
         done, left = done.unionByName(packed.where(full)), packed.where(~full)
         count = left.count()
     sequences = done.unionByName(left).select(F.monotonically_increasing_id().alias("sequence_id"), "members")

@@ -88,6 +88,17 @@ def test_pipeline_cuts_repeated_passages_of_over_50_words(spark):
     assert {i: t.split() for i, t in kept.items()} == {i: t.replace(long, "").split() for i, t in enumerate(texts)}
 
 
+def test_pipeline_keeps_columns_with_working_names(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, words("a", 90), "x", 7, None), (2, words("a", 90), "y", 8, 2.5), (3, f"{words('a', 60)} {words('b', 70)}", "z", 9, 3.5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, cut string, row int, column_0 double")
+    kept = corpus_pipeline.written(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, ""), "test")
+    assert sorted(tuple(r) for r in kept.collect()) == [rows[0], rows[2]] and kept.schema == docs.schema
+    cut = corpus_pipeline.cut_repeated_passages(spark, kept, "")
+    left = sorted((r.doc_id, r.text.split()[0], r.cut, r.row, r.column_0) for r in cut.collect())
+    assert left == [(1, "a60", "x", 7, None), (3, "b0", "z", 9, 3.5)] and cut.columns == docs.columns
+
+
 def test_pipeline_on_rows_with_nulls(spark, data_root):
     d = f"{data_root}/odd"
     docs = read_table(spark, d, "documents")

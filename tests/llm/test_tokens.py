@@ -9,6 +9,7 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
+from tessera.llm import packing
 from tessera.llm import token_transducer as T
 from tessera.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranks, token_digests
 from tessera.llm.inputs import tokenizer_file
@@ -90,3 +91,25 @@ def test_packing_places_every_token_once(spark):
         assert sum(n for _, n in parts) <= 64
     assert len(sequences) <= 1.03 * total / 64 + 1
     assert pack_documents(df.limit(0), tokens).count() == 0
+
+
+def test_packing_in_many_tasks_leaves_nothing_that_fits_together(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ITEMS_PER_TASK", 20)
+    tokens = DocumentTokens.from_file(tokenizer_file("byte_bpe_50k.json"))
+    r = random.Random(6)
+    docs = [(i, "tree " * r.choice([3, 20, 33, 34, 40, 45])) for i in range(900)]
+    df = spark.createDataFrame(docs, "doc_id bigint, text string").repartition(30)
+    rows = pack_documents(df, tokens, capacity=64).collect()
+    sizes = {}
+    for row in rows:
+        sizes[row.sequence_id] = sizes.get(row.sequence_id, 0) + row.length
+    assert sorted(row.doc_id for row in rows) == list(range(900)) and max(sizes.values()) <= 64
+    assert sum(size <= 32 for size in sizes.values()) <= 1
+
+
+def test_one_word_of_a_million_letters():
+    r = random.Random(7)
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    bpe, library = ByteBpe(read_ranks(path)), tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+    word = "".join(r.choices("etaoinshrdlué", k=1_000_000))
+    assert bpe.encode(word) == library.encode_ordinary(word)
