@@ -31,25 +31,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return docs.where(toxicity.toxicity_of(F.col("text"), toxicity.fit_toxicity(sample)) < 0.5)
 
 
+def with_plain_names(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with numbered column names, so that a working column never meets one of its own, and each old name's new one."""
+    names = {name: f"column_{i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group: the one with the smallest id, or any if ids are equal or missing."""
-    numbered = written(docs.withColumn("__row", F.monotonically_increasing_id()), "near-duplicates")
-    groups = simhash.near_duplicate_groups(numbered, id_column="__row").select(F.col("doc_id").alias("__row"), "component_id")
-    members = written(numbered.select("__row", "doc_id").join(groups, "__row"), "near-duplicates")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")
-    kept = members.groupBy("component_id").agg(first, F.count("*").alias("n")).where("n > 1").select("component_id", "first.__row")
-    others = members.join(kept.withColumnRenamed("__row", "__kept"), "component_id").where("__row <> __kept")
-    return numbered.join(written(others.select("__row"), "near-duplicates"), "__row", "left_anti").select(*docs.columns)
+    plain, names = with_plain_names(docs)
+    numbered = written(plain.withColumn("row", F.monotonically_increasing_id()), "near-duplicates")
+    groups = simhash.near_duplicate_groups(numbered, id_column="row", text_column=names["text"])
+    members = numbered.select("row", F.col(names["doc_id"]).alias("id")).join(groups.withColumnRenamed("doc_id", "row"), "row")
+    members = written(members.select("row", "id", "component_id"), "near-duplicates")
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
+    others = written(members.select("row").join(kept.select("first.row"), "row", "left_anti"), "near-duplicates")
+    return numbered.join(others, "row", "left_anti").drop("row").toDF(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that occur again and have over 50 words, or 400 bytes or more; no document is dropped."""
-    cut = repeated_passages.remove_repeated_passages(docs, words=PASSAGE_WORDS + 1)
-    text = F.when(F.col("text").isNotNull(), F.decode("cut.kept", "UTF-8"))
-    cut = cut.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    plain, names = with_plain_names(docs)
+    cut = repeated_passages.remove_repeated_passages(plain, text_column=names["text"], words=PASSAGE_WORDS + 1)
+    cut = cut.withColumn(names["text"], F.when(F.col(names["text"]).isNotNull(), F.decode("cut.kept", "UTF-8")))
+    if "n_chars" in names:
+        cut = cut.withColumn(names["n_chars"], F.length(names["text"]).cast(docs.schema["n_chars"].dataType))
+    return cut.drop("cut").toDF(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
