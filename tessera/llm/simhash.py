@@ -172,13 +172,17 @@ def _flipped(value: Column, bits: Sequence[int], least: int, most: int) -> Colum
 
 
 def _candidates(values: DataFrame, parts: list[Part]) -> DataFrame:
-    """Rows of ``values`` that are within the threshold of another row in some part."""
+    """Rows of ``values`` that are within the threshold of another row in some part.
+
+    Spark takes an exploded table for as small as the one it comes from and would send the keys, of which
+    there are far more than rows, to every task through the driver. The hint keeps the join shuffled.
+    """
     found = None
     for part in parts:
         own = F.col("bits").bitwiseAND(F.lit(_signed(sum(1 << b for b in part.bits))).cast("long"))
         keys = values.select("bits", "rep", F.explode(_flipped(own, part.bits, 0, part.threshold)).alias("key"))
         shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-        some = keys.join(shared, "key").select("bits", "rep")
+        some = keys.join(shared.hint("merge"), "key").select("bits", "rep")
         found = some if found is None else found.unionByName(some)
     return found.distinct()
 
@@ -201,7 +205,7 @@ def fingerprint_links(values: DataFrame, max_distance: int = 2) -> DataFrame:
         met = met.unionByName(candidates.select("rep", more, F.lit(False).alias("near")))
     hub = F.min(F.when(F.col("near"), F.col("rep"))).alias("hub")
     hubs = met.groupBy("at").agg(hub, F.count("*").alias("n")).where("n > 1 AND hub IS NOT NULL").select("at", "hub")
-    return met.join(hubs, "at").where("rep <> hub").select(F.col("rep").alias("u"), F.col("hub").alias("v"))
+    return met.join(hubs.hint("merge"), "at").where("rep <> hub").select(F.col("rep").alias("u"), F.col("hub").alias("v"))
 
 
 def near_duplicate_groups(
@@ -218,8 +222,8 @@ def near_duplicate_groups(
     marked = written(fingerprints(docs, words_per_shingle, id_column, text_column), "simhash")
     values = written(marked.groupBy("bits").agg(F.min("doc_id").cast("long").alias("rep")).where("rep IS NOT NULL"), "simhash")
     components = connected_components(fingerprint_links(values, max_distance))
-    groups = values.join(components, values["rep"] == components["node"], "left").select("bits", F.coalesce("component", "rep").alias("component_id"))
-    return marked.join(groups, "bits", "left").select(
+    groups = values.join(components.hint("merge"), values["rep"] == components["node"], "left").select("bits", F.coalesce("component", "rep").alias("component_id"))
+    return marked.join(groups.hint("merge"), "bits", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -67,6 +67,14 @@ def test_thresholds_fulfil_the_pigeonhole():
         assert len({b for p in parts for b in p.bits}) == sum(len(p.bits) for p in parts)
 
 
+def test_fingerprint_searches_send_no_keys_through_the_driver(spark, capsys):
+    values = spark.range(50).selectExpr("id * 7919 AS bits", "id AS rep")
+    simhash._candidates(values, [simhash.Part(tuple(range(32)), 1), simhash.Part(tuple(range(32, 64)), 0)]).explain()
+    simhash.fingerprint_links(values).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 3 and "Broadcast" not in plans
+
+
 def corpus(seed):
     r = random.Random(seed)
     some = lambda n, letters="abcdefgh ": "".join(r.choice(letters) for _ in range(n))
