@@ -63,7 +63,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     larger neighbours of a node on its smallest neighbour, then all smaller ones, until nothing
     changes; the number of rounds grows with the logarithm of the longest path. A node with very
     many links costs no more than the same number of nodes with few: minima are taken before the
-    shuffle, and the joins can be split.
+    shuffle, and the joins can be split. No join passes its nodes through Spark's driver.
     """
     a, b = (F.col(f"`{c}`").cast("long") for c in links.columns[:2])
     stars = written(links.select(a.alias("u"), b.alias("v")).where("u <> v").mapInArrow(_thin, _LINKS).distinct(), "components")
@@ -73,9 +73,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        larger = both.where("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        smaller = larger.join(least.hint("merge"), "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         stars = written(smaller.unionByName(least.withColumnRenamed("m", "v")).distinct(), "components")
     roots = stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return stars.toDF("node", "component").unionByName(roots)
