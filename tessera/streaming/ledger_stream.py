@@ -4,7 +4,8 @@ Rows are validated as they arrive; rows with no product need no state and go str
 own sink. The rest are grouped by product with ``applyInPandasWithState``: each group's rows of
 one micro-batch are sorted by seq and folded from the stored state (stock, prices, opened seq,
 last applied seq), which Spark checkpoints with the progress, so a restart resumes where it
-stopped. State never expires: stock does not go stale. A row whose seq is not above its
+stopped. A product's rows are held as Arrow columns and folded slice by slice, so that a busy
+product fits in its task. State never expires: stock does not go stale. A row whose seq is not above its
 product's last applied seq is labelled 'late' and changes nothing.
 
 The output is an append-only parquet folder per sink; the file sink commits each micro-batch
@@ -13,9 +14,12 @@ exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -28,11 +32,33 @@ from tessera.streaming.common import read_stream
 
 STATE_SCHEMA = "present boolean, stock bigint, unit_cost string, unit_price string, opened_seq bigint, last_seq bigint"
 
+#: Rows of a product that are Python objects at a time.
+SLICE_ROWS = 10_000
+_WORD = pa.dictionary(pa.int32(), pa.string())
+#: What a product's rows are held as; the product itself is the group's key.
+_HELD = {
+    "seq": pa.int64(), "basket_id": pa.string(), "op": _WORD, "quantity": pa.int32(), "purchase_price": pa.decimal128(15, 2),
+    "selling_price": pa.decimal128(15, 2), "reject_reason": _WORD, "prices_valid": pa.bool_(),
+}
+
 
 def _dec(v):
     return None if v is None else Decimal(v)
 
 
+def _in_seq_order(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All rows of the chunks by seq, in slices; rows without one come last."""
+    held: dict[str, list[pa.Array]] = {c: [] for c in _HELD}
+    for chunk in chunks:
+        for c, kind in _HELD.items():
+            held[c].append(pa.array(chunk[c], kind, from_pandas=True))
+    columns = {c: pa.chunked_array(held.pop(c), kind).unify_dictionaries().combine_chunks() for c, kind in _HELD.items()}
+    rows = pa.table(columns)
+    order = pc.sort_indices(rows, [("seq", "ascending")])
+    for start in range(0, len(order), SLICE_ROWS):
+        yield rows.take(order.slice(start, SLICE_ROWS)).to_pandas().astype({"op": object, "reject_reason": object})
+
+
 def _fold_group(key, chunks, state):
     """Fold one product's rows of this micro-batch, in seq order, from its stored state."""
     if state.exists:
@@ -40,8 +66,10 @@ def _fold_group(key, chunks, state):
         ps = ProductState(bool(present), int(stock), _dec(cost), _dec(price), opened, last)
     else:
         ps = ProductState()
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-    out = [ledger_row(ps, row, detect_late=True) for row in zip(*(rows[c].tolist() for c in VALIDATED_COLUMNS))]
+    for rows in _in_seq_order(chunks):
+        rows["product"] = key[0]
+        out = [ledger_row(ps, row, detect_late=True) for row in zip(*(rows[c].tolist() for c in VALIDATED_COLUMNS))]
+        yield pd.DataFrame.from_records(out, columns=LEDGER_COLUMNS)
     state.update(
         (
             ps.present,
@@ -52,7 +80,6 @@ def _fold_group(key, chunks, state):
             ps.last_seq,
         )
     )
-    yield pd.DataFrame.from_records(out, columns=LEDGER_COLUMNS)
 
 
 def start_ledger_stream(

@@ -1,5 +1,9 @@
 """Streams over split copies of the tables must equal the batch jobs, across a restart."""
 
+from decimal import Decimal
+from types import SimpleNamespace
+
+import pandas as pd
 import pyarrow.parquet as pq
 
 from tessera.plans import bank, posts, store
@@ -65,6 +69,21 @@ def test_ledger_stream_marks_late_rows(spark, tmp_path):
     assert got == {2: ("opened", 3), 1: ("late", 3)}
 
 
+def test_ledger_stream_folds_a_busy_product_in_slices(monkeypatch):
+    # Made-up movements of one product, in two chunks and out of order.
+    monkeypatch.setattr(ledger_stream, "SLICE_ROWS", 3)
+    price = Decimal("1.50")
+    rows = [(seq, None, "add" if seq % 2 else "sell", "a", 2, price, price, None, True) for seq in (7, 2, 5, 1, 8, 3, 6, 4)]
+    chunks = [pd.DataFrame(part, columns=store.VALIDATED_COLUMNS) for part in (rows[:5], rows[5:])]
+    kept = []
+    got = list(ledger_stream._fold_group(("a",), iter(chunks), SimpleNamespace(exists=False, update=kept.append)))
+    assert [len(part) for part in got] == [3, 3, 2]
+    assert [(r.seq, r.product, r.status, r.stock_after) for part in got for r in part.itertuples()] == [
+        (seq, "a", "opened" if seq % 2 else "sold", 2 if seq % 2 else 0) for seq in range(1, 9)
+    ]
+    assert kept == [(False, 0, None, None, 7, 8)]
+
+
 def test_daily_sentiment_stream_equals_batch(spark, sf001, tmp_path):
     src = split_table(f"{sf001}/posts.parquet", tmp_path / "posts", 5)
     out, cp = str(tmp_path / "days"), str(tmp_path / "cp")
