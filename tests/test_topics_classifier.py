@@ -1,13 +1,26 @@
 import re
+import unicodedata
 from collections import Counter
 
 import pytest
 
 from tessera.plans import classifier as C
+from tessera.functions import text as X
 from tessera.plans import topics as T
 from tessera.plans.news import F
 
 
+def test_only_characters_that_become_several_need_python(spark, monkeypatch):
+    texts = [None, "", "plain", "Café Žižek Ñandú", "e\u0301", "ελλάδα", "ø ł ß", "한국어 é", "\u0bcb \u0ddd", "𑂚", "日本 が"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string").repartition(2)
+    bare = lambda t: t and "".join(ch for ch in unicodedata.normalize("NFD", t) if not unicodedata.combining(ch))
+    assert {r.i: r.t for r in df.select("i", X.strip_accents(F.col("text")).alias("t")).collect()} == {i: bare(t) for i, t in enumerate(texts)}
+
+    monkeypatch.setattr(X, "_without_marks", lambda t: "in Python")
+    seen = {r.i for r in df.select("i", X.strip_accents(F.col("text")).alias("t")).where("t = 'in Python'").collect()}
+    assert seen == {7, 8}
+
+
 def test_dictionary_and_bag_of_words_agree_with_tokens(spark, sf001):
     tokens = T._tokens(spark, sf001).where("subject is not null").collect()
     d = T.subject_dictionary_job(spark, sf001).collect()
