@@ -30,6 +30,9 @@ FEATURE_DATE = dt.date(2025, 2, 28)
 
 MONEY = "decimal(15,2)"
 
+# Dated transactions for each task of the monthly features; a task needs about a kilobyte for each.
+MONTHLY_ROWS_PER_TASK = 250_000
+
 FEATURE_COLUMNS = (
     ["customer_id", "age", "txn_count_out", "txn_count_in", "amount_out", "amount_in", "account_count"]
     + [f"accounts_{name}" for name in ACCOUNT_TYPES.values()]
@@ -151,11 +154,18 @@ def monthly_customer_features(customers: DataFrame, accounts: DataFrame, transac
 
     Totals only change in months with transactions. So they are summed up over those months alone, and each sum is
     then repeated until the next change: the complete calendar is filled in last, without another shuffle.
+
+    An account has few transactions a month, so sums of a month are nearly as many as transactions, and far wider. Hence
+    the transactions are dealt out before they are summed, to as many tasks as keep the sums of each small. A busy
+    account, and a customer with very many accounts, are dealt by month.
     """
     months = activity_months(transactions) if months is None else months
-    dated = transactions.where(F.col("txn_date").isNotNull()).withColumn("month", F.trunc("txn_date", "MM"))
+    dated = transactions.where(F.col("txn_date").isNotNull() & F.col("account_id").isNotNull()).withColumn("month", F.trunc("txn_date", "MM"))
+    tasks = max(dated.count() // MONTHLY_ROWS_PER_TASK + 1, transactions.sparkSession.sparkContext.defaultParallelism)
     owned = accounts.where(F.col("customer_id").isNotNull()).select("account_id", "customer_id", "account_type")
-    moved = account_activity(dated, "month").join(owned, "account_id").groupBy("customer_id", "month").agg(*_transaction_totals())
+    activity = account_activity(dated.repartition(tasks, "account_id", "month"), "month")
+    moved = activity.join(owned, "account_id").repartition(tasks, "customer_id", "month").groupBy("customer_id", "month").agg(*_transaction_totals())
+    moved = moved.repartition(tasks, "customer_id")
 
     so_far = Window.partitionBy("customer_id").orderBy("changed")
     sums = [c for c in FEATURE_COLUMNS if c.startswith(("txn", "amount"))]
@@ -164,7 +174,8 @@ def monthly_customer_features(customers: DataFrame, accounts: DataFrame, transac
         *[F.sum(c).over(so_far).alias(c) for c in sums],
     )
     held = owned.groupBy("customer_id").agg(*_account_counts())
-    rows = customers.select("customer_id", "birth_date").join(held, "customer_id", "left").join(totals, "customer_id", "left")
+    holders = customers.select("customer_id", "birth_date").join(held, "customer_id", "left").repartition(tasks, "customer_id")
+    rows = holders.join(totals, "customer_id", "left")
 
     # A customer's first row also stands for the months before it, and the only row of one who never moved money for all.
     calendar = F.array(*[F.lit(m) for m in months]).cast("array<date>")

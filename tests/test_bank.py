@@ -97,6 +97,16 @@ def test_months_agree_with_the_feature_table_and_keep_their_past(spark, sf0001):
     assert sorted(map(tuple, earlier), key=str) == sorted(map(tuple, bank.monthly_customer_features(customers, accounts, cut).collect()), key=str)
 
 
+def test_monthly_features_take_more_tasks_for_more_transactions(spark, sf0001, monkeypatch):
+    tables = bank._bank(spark, sf0001)
+    expected = sorted(map(tuple, bank.monthly_customer_features(*tables).collect()), key=str)
+    monkeypatch.setattr(bank, "MONTHLY_ROWS_PER_TASK", 100, raising=False)
+    monthly = bank.monthly_customer_features(*tables)
+    tasks = monthly.select(bank.F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(tuple, monthly.collect()), key=str) == expected
+
+
 def test_no_transactions_give_no_months_and_five_empty_outcomes(spark, sf0001):
     customers, accounts, transactions = bank._bank(spark, sf0001)
     assert bank.monthly_customer_features(customers, accounts, transactions.limit(0)).count() == 0
