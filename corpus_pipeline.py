@@ -14,9 +14,6 @@ from tessera.llm import packing, quality, repeated_passages, simhash, toxicity
 from tessera.llm.inputs import read_table, tokenizer_file, written
 from tessera.llm.labelled_text import labelled_sample
 
-#: A passage of more words than this is removed where it occurs again.
-PASSAGE_WORDS = 50
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are unlikely to have the best quality grade."""
@@ -52,7 +49,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that occur again and have over 50 words, or 400 bytes or more; no document is dropped."""
     plain, names = with_plain_names(docs)
-    cut = repeated_passages.remove_repeated_passages(plain, text_column=names["text"], words=PASSAGE_WORDS + 1)
+    cut = repeated_passages.remove_repeated_passages(plain, text_column=names["text"], words=repeated_passages.PASSAGE_WORDS + 1)
     cut = cut.withColumn(names["text"], F.when(F.col(names["text"]).isNotNull(), F.decode("cut.kept", "UTF-8")))
     if "n_chars" in names:
         cut = cut.withColumn(names["n_chars"], F.length(names["text"]).cast(docs.schema["n_chars"].dataType))

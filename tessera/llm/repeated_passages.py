@@ -28,7 +28,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -39,6 +39,8 @@ from tessera.llm.suffix_arrays import sliding, suffix_order, window_hashes
 SHARD_BYTES = 1 << 20
 #: Texts whose anchors are gathered before they are passed on.
 _TEXTS_AT_ONCE = 1000
+#: A passage of more words than this counts as repeated, however few bytes it has.
+PASSAGE_WORDS = 50
 #: Bytes of the hash that stands for a word.
 WORD_BYTES = 8
 _MARKS = string.punctuation.encode()
@@ -50,12 +52,18 @@ def _digest(data: bytes) -> int:
     return xxh3_64_intdigest(data) - (1 << 63)
 
 
-def anchor_width(length: int) -> int:
-    return max(2, length // 6)
+def anchor_width(length: int, unit: int = 1) -> int:
+    """Bytes of an anchor, in whole units (bytes, or hashes of words)."""
+    return max(2, length // unit // 6) * unit
+
+
+def _units(data: bytes, unit: int) -> np.ndarray:
+    """Bytes, or the hashes of words that they hold, as numbers."""
+    return np.frombuffer(data, np.uint8 if unit == 1 else "<u8")
 
 
 def find_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of all windows of ``length`` bytes: places, hashes, and whether the text has more like it.
+    """The anchors of all windows of ``length`` bytes or hashed words: places, hashes, and whether the text has more like it.
 
     In text that repeats itself closely, an anchor may stand at many places; so many are kept that
     each window still holds one.
@@ -90,14 +98,14 @@ def _hashed_words(text: bytes) -> bytes:
     return np.fromiter(map(xxh3_64_intdigest, words), "<u8", len(words)).tobytes()
 
 
-def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashed = pa.array(map(_hashed_words, batch.column("text").to_pylist()), pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("key"), hashed], ["key", "text"])
+def _hash_texts(texts: pd.Series) -> pd.Series:
+    return texts.map(_hashed_words)
 
 
 def _contexts(length: int, hashed: bool):
     """Rows of all anchors' contexts. A range that several anchors of a text share is given once."""
+    unit = WORD_BYTES if hashed else 1
+    width = anchor_width(length, unit)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, _TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), _TEXTS_AT_ONCE)):
@@ -106,8 +114,9 @@ def _contexts(length: int, hashed: bool):
                 text = _hashed_words(text) if hashed else text
                 if len(text) < length:
                     continue
-                places, hashes, several = find_anchors(np.frombuffer(text, np.uint8), length)
-                lows = np.maximum(places + anchor_width(length) - length, 0).tolist()
+                places, hashes, several = find_anchors(_units(text, unit), length // unit)
+                places = places * unit
+                lows = np.maximum(places + width - length, 0).tolist()
                 highs = np.minimum(places, len(text) - length).tolist()
                 seen = set()
                 for row in zip(hashes.view(np.int64).tolist(), places.tolist(), lows, highs, several.tolist()):
@@ -124,17 +133,17 @@ def _contexts(length: int, hashed: bool):
     return find
 
 
-def _search_shard(rows: list[dict], length: int) -> Iterator[tuple[bytes, int, int]]:
+def _search_shard(rows: list[dict], length: int, unit: int) -> Iterator[tuple[bytes, int, int]]:
     """Spans (key, start, end) of the wanted contexts that are made up of windows found elsewhere in the shard."""
-    text = np.frombuffer(b"".join(r["data"] for r in rows), np.uint8)
-    sizes = np.array([len(r["data"]) for r in rows])
+    text = _units(b"".join(r["data"] for r in rows), unit)
+    sizes = np.array([len(r["data"]) // unit for r in rows])
     begins = np.cumsum(sizes) - sizes
-    counts = sizes - length + 1
+    counts = sizes - length // unit + 1
     numbers: dict[bytes, int] = {}
-    first = np.array([(numbers.setdefault(r["key"], len(numbers)) << 32) + r["low"] for r in rows])
+    first = np.array([(numbers.setdefault(r["key"], len(numbers)) << 32) + r["low"] // unit for r in rows])
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     starts, ids = np.repeat(begins, counts) + within, np.repeat(first, counts) + within
-    _, ranks = suffix_order(text, length)
+    _, ranks = suffix_order(text, length // unit)
     alike = ranks[starts]
     order = np.argsort(alike, kind="stable")
     groups = np.flatnonzero(np.append(True, np.diff(alike[order]) > 0))
@@ -145,10 +154,10 @@ def _search_shard(rows: list[dict], length: int) -> Iterator[tuple[bytes, int, i
         if row["want"]:
             edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated[begin : begin + count], [0]])))
             for low, high in edges.reshape(-1, 2).tolist():
-                yield row["key"], row["low"] + low, row["low"] + high - 1 + length
+                yield row["key"], row["low"] + low * unit, row["low"] + (high - 1) * unit + length
 
 
-def _search(length: int):
+def _search(length: int, unit: int):
     """Fill shards with whole groups of contexts, which arrive in order of ``core``, and search each."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +165,7 @@ def _search(length: int):
         group: list[dict] = []
 
         def spans(rows: list[dict]) -> pa.RecordBatch:
-            found = list(_search_shard(rows, length)) if rows else []
+            found = list(_search_shard(rows, length, unit)) if rows else []
             kinds = pa.binary(), pa.int32(), pa.int32()
             return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], k) for i, k in enumerate(kinds)], ["key", "start", "end"])
 
@@ -178,10 +187,10 @@ def _search(length: int):
     return search
 
 
-def _halves(length: int):
+def _halves(length: int, unit: int):
     """Split each context's range of windows in two. On the first split, an anchor that stands at several
     places of its context gives a range for each, so that equal windows are always split alike."""
-    width = anchor_width(length)
+    width = anchor_width(length, unit)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,10 +202,11 @@ def _halves(length: int):
                     near, far, anchors = 0, length - width, []
                     gram, at = data[row["anchor"] - low :][:width], -1
                     while (at := data.find(gram, at + 1)) >= 0:
-                        anchors.append(low + at)
-                middle = (near + far) // 2
+                        if at % unit == 0:
+                            anchors.append(low + at)
+                middle = (near + far) // unit // 2 * unit
                 for anchor in anchors:
-                    for a, b in ((near, middle), (middle + 1, far)):  # windows that start a to b bytes before the anchor
+                    for a, b in ((near, middle), (middle + unit, far)):  # windows that start a to b bytes before the anchor
                         first, last = max(low, anchor - b), min(row["high"], anchor - a)
                         if a <= b and first <= last:
                             part = data[first - low : last + length - low]
@@ -216,6 +226,7 @@ def repeated_spans(texts: DataFrame, length: int = 400, shard_contexts: int | No
     overlap. ``shard_contexts`` is how many contexts of one anchor go to one shard. With ``hashed``,
     words are replaced by their hashes first, and lengths and spans are in bytes of these.
     """
+    unit = WORD_BYTES if hashed else 1
     shard_contexts = shard_contexts or SHARD_BYTES // (2 * length)
     anchors = written(texts.mapInArrow(_contexts(length, hashed), f"{_CONTEXT}, weight int"), "passages")
     again = anchors.groupBy("core").agg(F.sum("weight").alias("n")).where("n > 1").select("core")
@@ -228,20 +239,20 @@ def repeated_spans(texts: DataFrame, length: int = 400, shard_contexts: int | No
     ends = contexts.join(ends, "core").select("one.key", F.struct("core", "whole", "one.*", (F.col("n") == 1).alias("want"), "members").alias("end"))
     ends = ends.groupBy("key").agg(F.collect_list("end").alias("ends"))  # as many as one text has
     cut = F.transform("ends", lambda e: e.withField("data", F.call_function("substring", F.col("text"), e["low"] + 1, e["high"] - e["low"] + length)))
-    texts = texts.mapInArrow(_hash_texts, "key binary, text binary") if hashed else texts
-    texts = texts.groupBy("key").agg(F.first("text").alias("text"))
-    live = written(texts.join(ends, "key").select(F.explode(cut).alias("end")).select("end.*"), "passages")
+    texts = texts.groupBy("key").agg(F.first("text").alias("text")).join(ends, "key")
+    texts = texts.withColumn("text", F.pandas_udf(_hash_texts, "binary")("text")) if hashed else texts
+    live = written(texts.select(F.explode(cut).alias("end")).select("end.*"), "passages")
     live = live.withColumns({c: F.lit(None).cast("int") for c in ("near", "far")})
 
     schema = f"{_CONTEXT}, near int, far int, want boolean, data binary"
     searched = []
     while True:
         fits = live.where(F.col("members") <= shard_contexts).select("core", "key", "low", "want", "data")
-        searched.append(written(fits.repartition("core").sortWithinPartitions("core").mapInArrow(_search(length), "key binary, start int, end int"), "passages"))
+        searched.append(written(fits.repartition("core").sortWithinPartitions("core").mapInArrow(_search(length, unit), "key binary, start int, end int"), "passages"))
         large = live.where(F.col("members") > shard_contexts).drop("members")
         if large.isEmpty():
             break
-        halves = written(large.mapInArrow(_halves(length), schema).dropDuplicates(["core", "key", "low", "high"]), "passages")
+        halves = written(large.mapInArrow(_halves(length, unit), schema).dropDuplicates(["core", "key", "low", "high"]), "passages")
         place = F.struct("key", "low")
         same = halves.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(place).alias("one"))
         halves = halves.join(same, ["core", "whole"])
@@ -258,7 +269,7 @@ def _in_bytes(text: bytes, spans: list[dict]) -> Iterator[tuple[int, int]]:
     places = [m.span() for m in re.finditer(rb"\S+", text)] if any(s["hashed"] for s in spans) else []
     for s in spans:
         if s["hashed"]:
-            yield places[-(-s["start"] // WORD_BYTES)][0], places[s["end"] // WORD_BYTES - 1][1]
+            yield places[s["start"] // WORD_BYTES][0], places[s["end"] // WORD_BYTES - 1][1]
         else:
             yield s["start"], s["end"]
 
@@ -286,18 +297,13 @@ def _without_spans(texts: pd.Series, spans: pd.Series, whole_characters: pd.Seri
     return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
 
-def remove_repeated_passages(
-    docs: DataFrame, length: int = 400, whole_characters: bool = True, text_column: str = "text", shard_contexts: int | None = None, words: int | None = None
+def with_repeated_passages(
+    docs: DataFrame, length: int = 400, text_column: str = "text", shard_contexts: int | None = None, words: int | None = None, column: str = "passages"
 ) -> DataFrame:
-    """Every document with ``cut``: what is kept of its text as bytes, n_removed and n_spans.
+    """Every document with ``passages`` (or another ``column``): where strings of ``length`` bytes stand that also start elsewhere; null if none do.
 
-    Each byte covered by a string of ``length`` bytes that also starts elsewhere is removed, in all
-    places where it occurs; strings are judged on the input, overlaps count, and matches never cross
-    documents. Repeated rows are copies of each other, so they lose everything from ``length`` bytes
-    on. Null texts count as empty; other columns are kept, but for one named ``cut``.
-
-    With ``words``, each run of so many words that also starts elsewhere is removed as well, however
-    few bytes it has. White space and punctuation between the words may differ.
+    With ``words``, runs of so many words that also start elsewhere are listed as well, however few bytes
+    they have, and marked as ``hashed``. ``without_passages`` takes either kind or both out of a text.
     """
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     key = F.unhex(F.md5(text))
@@ -309,17 +315,45 @@ def remove_repeated_passages(
     spans = written(spans.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end", "hashed")).alias("spans")), "passages")
     spans = spans.select(F.col("key").alias("__key"), F.col("spans").alias("__spans"))
     joined = docs.withColumn("__text_key", key).join(spans, F.col("__text_key") == F.col("__key"), "left")
+    return joined.select(*(c for c in docs.columns if c != column), F.col("__spans").alias(column))
+
+
+def without_passages(text: Column, passages: Column, whole_characters: bool = True) -> Column:
+    """What is kept of a text without its passages as bytes, n_removed and n_spans. Null texts count as empty."""
     without_spans = F.pandas_udf(_without_spans, "struct<kept:binary,n_removed:bigint,n_spans:bigint>")
-    cut = without_spans(text, "__spans", F.lit(whole_characters))
-    return joined.withColumn("cut", cut).select(*(c for c in docs.columns if c != "cut"), "cut")
+    return without_spans(F.coalesce(text, F.lit("")).cast("binary"), passages, F.lit(whole_characters))
+
+
+def remove_repeated_passages(
+    docs: DataFrame, length: int = 400, whole_characters: bool = True, text_column: str = "text", shard_contexts: int | None = None, words: int | None = None
+) -> DataFrame:
+    """Every document with ``cut``: what is kept of its text as bytes, n_removed and n_spans.
+
+    Each byte covered by a string of ``length`` bytes that also starts elsewhere is removed, in all
+    places where it occurs; strings are judged on the input, overlaps count, and matches never cross
+    documents. Repeated rows are copies of each other, so they lose everything from ``length`` bytes
+    on. Null texts count as empty; other columns are kept, but for one named ``cut``.
+
+    With ``words``, each run of so many words that also starts elsewhere is removed as well, however
+    few bytes it has. White space and punctuation between the words may differ.
+    """
+    found = with_repeated_passages(docs, length, text_column, shard_contexts, words, column="__passages")
+    cut = without_passages(F.col(text_column), F.col("__passages"), whole_characters)
+    return found.withColumn("cut", cut).select(*(c for c in docs.columns if c != "cut"), "cut")
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of all ``documents`` without passages of 400 bytes or more that occur again.
+    """All ``documents`` without passages that occur again.
 
-    ``text`` is what is left to read: characters that were cut in two are replaced by U+FFFD there; the hash is of the bytes kept.
+    The counts and the hash tell of strings of 400 bytes or more alone. ``text`` is what is left to read: runs of
+    over 50 words that occur again are taken out of it too, however short, and no character is cut in two.
     """
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"), whole_characters=False)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = with_repeated_passages(docs, words=PASSAGE_WORDS + 1)
+    strings = F.filter("passages", lambda p: ~p["hashed"])
+    cut = found.withColumns({
+        "cut": without_passages(F.col("text"), strings, whole_characters=False), "readable": without_passages(F.col("text"), F.col("passages")),
+    })
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
-    left = F.make_valid_utf8(F.col("cut.kept").cast("string")).alias("text")
+    left = F.make_valid_utf8(F.col("readable.kept").cast("string")).alias("text")
     return cut.select("doc_id", size.alias("n_bytes"), "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"), left)

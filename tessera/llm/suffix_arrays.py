@@ -11,7 +11,7 @@ LARGEST_TEXT = (1 << 21) - 2
 
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of each window of ``width`` bytes, built from hashes of half the width."""
+    """A 64-bit hash of each window of ``width`` bytes or other whole numbers, built from hashes of half the width."""
     hashes, span = data.astype(np.uint64) + np.uint64(1), 1
     while span < width:
         step = min(span, width - span)
@@ -33,18 +33,20 @@ def sliding(values: np.ndarray, width: int, pick: Callable) -> np.ndarray:
 
 
 def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """All suffixes in order of their first ``depth`` bytes, and each one's rank.
+    """All suffixes in order of their first ``depth`` bytes (or 64-bit numbers, if ``text`` holds these), and each one's rank.
 
     A rank is the place of the first suffix that starts with the same ``depth`` bytes, so equal ranks
-    mean equal beginnings. After a first sort by eight bytes, only groups that are still tied are
+    mean equal beginnings. After a first sort by eight bytes or one number, only groups that are still tied are
     refined, by the ranks of the suffixes that start further on, which triples the known depth.
     """
     size = len(text)
     if size > LARGEST_TEXT:
         raise ValueError(f"a suffix array holds at most {LARGEST_TEXT} bytes")
-    padded, keys, known = np.append(text, np.zeros(8, np.uint8)).astype(np.uint64), np.zeros(size, np.uint64), min(8, depth)
-    for i in range(known):
-        keys = keys << np.uint64(8) | padded[i : i + size]
+    keys, known = text, 1
+    if text.dtype == np.uint8:
+        padded, keys, known = np.append(text, np.zeros(8, np.uint8)).astype(np.uint64), np.zeros(size, np.uint64), min(8, depth)
+        for i in range(known):
+            keys = keys << np.uint64(8) | padded[i : i + size]
     order, ranks = np.argsort(keys, kind="stable"), np.zeros(size + 1, np.int64)
     starts, tied = _groups(keys[order])
     ranks[order] = starts + 1  # past the end, the rank is 0

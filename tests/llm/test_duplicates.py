@@ -1,5 +1,6 @@
 """Duplicate search against brute force on small made-up rows."""
 
+import hashlib
 import random
 from collections import Counter
 
@@ -10,7 +11,7 @@ import xxhash
 from tessera.llm import grid_join, simhash
 from tessera.llm.components import Forest, connected_components
 from tessera.llm.exact_search import top_k
-from tessera.llm.repeated_passages import remove_repeated_passages
+from tessera.llm.repeated_passages import remove_repeated_passages, repeated_passages_job
 from pyspark.sql import functions as F
 
 
@@ -132,6 +133,20 @@ def test_repeated_runs_of_words_equal_brute_force(spark):
         assert bytes(row.cut.kept).decode().split() == [w for i, w in enumerate(words) if i not in gone]
 
 
+def test_job_leaves_no_repeated_passage_to_read(spark, tmp_path):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    long, short, bytes_only = words("a", 51), words("b", 50), "é" * 300
+    assert len(long) < 400
+    texts = [f"{words('c', 80)} {long} {words('d', 9)} {short} x{bytes_only}", f"{words('e', 7)} {short} {words('f', 90)} {long} y{bytes_only}", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(repeated_passages_job(spark, str(tmp_path)).collect())
+    for row, text in zip(rows, texts):
+        left = (text or "").replace(bytes_only, "")
+        assert row.text.split() == left.replace(long, "").split()
+        assert (row.n_bytes, row.n_removed, row.n_spans) == ((len(text.encode()), 600, 1) if text else (0, 0, 0))
+        assert row.kept_sha256 == hashlib.sha256(left.encode()).hexdigest()
+
+
 def vectors():
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(6, 8))
