monthly_customer_features: shuffle each month's sums once instead of three times

Symptom: the job wrote 14 times as much shuffle data as it reads, most of it wide rows of sums.
Evidence: 363 MB were shuffled for 25 MB of tables. Transactions were dealt by account and month, their sums again by account to find the owner, then by customer and month, then by customer.
Fix: transactions now go straight to the part that holds their account, where they are summed and joined. The sums of a customer's accounts in a part are added up there and sent on once, by customer. Busy accounts, found with a sketch of fixed size, are spread over many parts, and nothing is broadcast.
Effect: at 1 GB of input CPU 1371 -> 1269 s, shuffle 3.77 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 679 -> 403 MB; at 6 GB of input CPU 6289 -> 6465 s, shuffle 23.02 -> 9.96 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 6.79 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 646 -> 470 MB; with hot keys, at 1 GB of input CPU 1308 -> 1220 s, shuffle 3.34 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 679 -> 403 MB.

@@ -31,7 +31,10 @@ FEATURE_DATE = dt.date(2025, 2, 28)
 MONEY = "decimal(15,2)"
 
 # Dated transactions for each task of the monthly features; a task needs about a kilobyte for each.
-MONTHLY_ROWS_PER_TASK = 250_000
+MONTHLY_ROWS_PER_TASK = 150_000
+# An account with more transactions than that is busy: so many parts share them. At most so many accounts are treated like this.
+BUSY_ACCOUNT_PARTS = 200
+MAX_BUSY_ACCOUNTS = 1000
 
 FEATURE_COLUMNS = (
     ["customer_id", "age", "txn_count_out", "txn_count_in", "amount_out", "amount_in", "account_count"]
@@ -146,6 +149,22 @@ def activity_months(transactions: DataFrame) -> list[dt.date]:
     return sorted(r.month for r in months.collect())
 
 
+def _dealt_by_account(dated: DataFrame, owned: DataFrame, parts: int, busy: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Transactions and accounts in ``parts`` parts, each transaction in the same ``part`` as its account.
+
+    The transactions of ``busy`` accounts are dealt by day to several parts, and the account is repeated in each of them.
+    """
+    is_busy = F.col("account_id").isin(busy)
+    shares = min(parts, BUSY_ACCOUNT_PARTS)
+
+    def in_parts(rows: DataFrame, share: Column) -> DataFrame:
+        part = F.pmod(F.hash("account_id").cast("bigint") + F.col("share"), F.lit(parts)).cast("int")
+        return rows.withColumn("share", share).withColumn("part", part).drop("share").repartitionById(parts, F.col("part"))
+
+    day_share = F.when(is_busy, F.pmod(F.hash("txn_date"), F.lit(shares))).otherwise(0)
+    return in_parts(dated, day_share), in_parts(owned, F.explode(F.sequence(F.lit(0), F.when(is_busy, shares - 1).otherwise(0))))
+
+
 def monthly_customer_features(customers: DataFrame, accounts: DataFrame, transactions: DataFrame, months: list[dt.date] | None = None) -> DataFrame:
     """The feature table as it stood at the end of every month: one row per customer and month.
 
@@ -155,17 +174,20 @@ def monthly_customer_features(customers: DataFrame, accounts: DataFrame, transac
     Totals only change in months with transactions. So they are summed up over those months alone, and each sum is
     then repeated until the next change: the complete calendar is filled in last, without another shuffle.
 
-    An account has few transactions a month, so sums of a month are nearly as many as transactions, and far wider. Hence
-    the transactions are dealt out before they are summed, to as many tasks as keep the sums of each small. A busy
-    account, and a customer with very many accounts, are dealt by month.
+    Transactions are dealt out twice: to the parts where they meet their account's owner, then by customer. What the accounts
+    of one customer add up to in a part is summed there, so a customer with very many accounts sends few rows on.
     """
     months = activity_months(transactions) if months is None else months
     dated = transactions.where(F.col("txn_date").isNotNull() & F.col("account_id").isNotNull()).withColumn("month", F.trunc("txn_date", "MM"))
-    tasks = max(dated.count() // MONTHLY_ROWS_PER_TASK + 1, transactions.sparkSession.sparkContext.defaultParallelism)
+    size = dated.agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(account_id, {MAX_BUSY_ACCOUNTS})").alias("busiest")).first()
+    tasks = max(size["rows"] // MONTHLY_ROWS_PER_TASK + 1, transactions.sparkSession.sparkContext.defaultParallelism)
+    busy = [account["item"] for account in size["busiest"] or [] if account["count"] > MONTHLY_ROWS_PER_TASK]
     owned = accounts.where(F.col("customer_id").isNotNull()).select("account_id", "customer_id", "account_type")
-    activity = account_activity(dated.repartition(tasks, "account_id", "month"), "month")
-    moved = activity.join(owned, "account_id").repartition(tasks, "customer_id", "month").groupBy("customer_id", "month").agg(*_transaction_totals())
-    moved = moved.repartition(tasks, "customer_id")
+    dealt, owners = _dealt_by_account(dated, owned, tasks, busy)
+    activity = account_activity(dealt, "month", "part")
+    sums = [F.sum(c).alias(c) for c in activity.columns if c.startswith(("n_", "sum_"))]
+    by_part = activity.join(owners, ["part", "account_id"]).groupBy("customer_id", "month", "account_type", "part").agg(*sums)
+    moved = by_part.repartition(tasks, "customer_id").groupBy("customer_id", "month").agg(*_transaction_totals())
 
     so_far = Window.partitionBy("customer_id").orderBy("changed")
     sums = [c for c in FEATURE_COLUMNS if c.startswith(("txn", "amount"))]

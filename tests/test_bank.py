@@ -107,6 +107,35 @@ def test_monthly_features_take_more_tasks_for_more_transactions(spark, sf0001, m
     assert sorted(map(tuple, monthly.collect()), key=str) == expected
 
 
+def _skewed_bank(spark):
+    """A busy account, a customer with most accounts, a repeated account, and rows without customer, type, date, account or amount."""
+    customers = spark.range(40).selectExpr("id as customer_id", "if(id = 7, null, date'1980-02-29' + cast(id * 40 as int)) as birth_date")
+    accounts = spark.range(300).selectExpr("id as account_id", "case when id % 3 > 0 then 1 when id = 9 then null else id % 45 end as customer_id", "cast(nullif(id % 6, 5) as int) as account_type")
+    columns = (
+        "case when id % 2 = 0 then 4 when id % 97 = 0 then null else id % 320 end as account_id", "if(id % 89 = 0, null, date'2024-01-05' + cast(id % 400 as int)) as txn_date",
+        "cast(nullif(id % 10, 9) as int) as txn_type", "cast(if(id % 83 = 0, null, id % 41 - 20) as decimal(15,2)) as amount",
+    )
+    return customers, accounts.union(accounts.where("account_id in (4, 12)")), spark.range(4000).selectExpr(*columns)
+
+
+def test_monthly_features_of_busy_accounts_and_customers_agree_with_the_feature_table(spark, monkeypatch):
+    monkeypatch.setattr(bank, "MONTHLY_ROWS_PER_TASK", 100)
+    customers, accounts, transactions = _skewed_bank(spark)
+    monthly = bank.monthly_customer_features(customers, accounts, transactions).collect()
+    for month in bank.activity_months(transactions)[::6]:
+        as_of = bank.F.last_day(bank.F.lit(month))
+        expected = bank.customer_features(customers, accounts, transactions.where(bank.F.col("txn_date") <= as_of), as_of).collect()
+        assert sorted((r[0], *r[2:]) for r in monthly if r.month == month and r.customer_id != 7) == sorted(tuple(r) for r in expected if r.customer_id != 7)
+        assert [(r[0], *r[2:]) for r in monthly if r.month == month and r.customer_id == 7] == [tuple(r) for r in expected if r.customer_id == 7]
+
+
+def test_monthly_sums_are_moved_once_after_their_accounts_are_known(spark):
+    plan = bank.monthly_customer_features(*_skewed_bank(spark))._jdf.queryExecution().executedPlan().toString()
+    running_totals = plan[plan.index("+- Window [") :]
+    moves = running_totals[: running_totals.index("Join [")].count("+- Exchange")
+    assert moves == 1
+
+
 def test_no_transactions_give_no_months_and_five_empty_outcomes(spark, sf0001):
     customers, accounts, transactions = bank._bank(spark, sf0001)
     assert bank.monthly_customer_features(customers, accounts, transactions.limit(0)).count() == 0
