subject_bag_of_words: clean each article once

Symptom: nearly all CPU time went into cleaning article texts; counting their words took a tenth of it.
Evidence: the plan of the token lists held the whole cleaning expression nine times, and both the vocabulary and the counts ran it again. The two stages took 69 s for 18,000 articles.
Fix: cleaning and tokenizing are separate steps, accents are replaced in one place, and the long pattern for characters that become several is only tried on texts that aren't ASCII. The job writes the token lists once and reads them for the vocabulary and for the counts. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 947 -> 336 s, shuffle 0.63 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.86 GB, longest task 54 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4361 -> 1341 s, shuffle 3.71 -> 3.71 GB, spill 2.33 -> 1.06 GB, read 1.61 -> 5.15 GB, longest task 135 -> 39 s, peak JVM execution memory of a task 818 -> 906 MB; with hot keys, at 1 GB of input CPU 798 -> 362 s, shuffle 0.63 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.86 GB, longest task 42 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -243,9 +243,10 @@ def strip_accents(text: Column) -> Column:
     Python, in Arrow batches.
     """
     changed, bare, several = _accents()
-    plain = F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(text, changed, bare)).otherwise(text)
     in_python = F.pandas_udf(_without_marks_batch, "string")
-    return F.coalesce(in_python(F.when(plain.rlike(several), plain)), plain)
+    not_ascii = text.rlike(r"[^\x00-\x7F]")
+    plain = F.when(not_ascii, F.translate(text, changed, bare)).otherwise(text)
+    return F.coalesce(in_python(F.when(not_ascii & text.rlike(several), text)), plain)
 
 
 def topic_tokens(clean_text: Column) -> Column:

@@ -144,10 +144,12 @@ def cleaned_bodies(articles: DataFrame, words: NewsLookups) -> DataFrame:
 
 
 def body_tokens(fake_news: DataFrame, words: NewsLookups) -> DataFrame:
-    """Topic-model token lists of the cleaned bodies."""
-    return fake_news.select(
-        "article_id", "subject", topic_tokens(clean_body(F.col("text"), words.stopwords)).alias("tokens")
-    )
+    """Topic-model token lists of the cleaned bodies.
+
+    Each step reads the column of the one before it: as one expression, a body would be cleaned at every mention.
+    """
+    cleaned = fake_news.select("article_id", "subject", clean_body(F.col("text"), words.stopwords).alias("clean_text"))
+    return cleaned.select("article_id", "subject", topic_tokens(F.col("clean_text")).alias("tokens"))
 
 
 # ---- jobs over a data folder -------------------------------------------------------------

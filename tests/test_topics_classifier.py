@@ -7,7 +7,7 @@ import pytest
 from tessera.plans import classifier as C
 from tessera.functions import text as X
 from tessera.plans import topics as T
-from tessera.plans.news import F
+from tessera.plans.news import F, body_tokens
 
 
 def test_only_characters_that_become_several_need_python(spark, monkeypatch):
@@ -42,6 +42,26 @@ def test_dictionary_and_bag_of_words_agree_with_tokens(spark, sf001):
     assert bow == want_bow
 
 
+def test_an_article_is_cleaned_once(spark, sf001):
+    def mentions(df, step):
+        return df._jdf.queryExecution().optimizedPlan().toString().count(step)
+
+    tokens = T._tokens(spark, sf001)
+    assert mentions(tokens, r"\p{Nd}") == mentions(tokens, "translate(") == 1  # digits go in cleaning, accents after it
+    assert mentions(T.subject_bag_of_words_job(spark, sf001), r"\p{Nd}") == 0  # it reads the written tokens
+
+
+def test_odd_articles_have_exact_tokens_and_counts(spark):
+    texts = {1: ("news", "Café CAFÉ 42 the cafe\u0301"), 2: ("news", "한국 é"), 3: ("news", None), 4: ("news", ""), 5: (None, "left out"), 6: ("", "Ωμέγα a x")}
+    articles = spark.createDataFrame([(i, *row) for i, row in texts.items() for _ in range(2 if i == 1 else 1)], "article_id long, subject string, text string")
+    words = type("Words", (), {"stopwords": ["the"]})
+    tokens = body_tokens(articles, words)
+    found = {r.article_id: r.tokens for r in tokens.collect()}
+    assert found == {1: ["cafe", "cafe", "cafe"], 2: [unicodedata.normalize("NFD", "한국")], 3: [], 4: [], 5: ["left", "out"], 6: ["ωμεγα"]}
+    counts = T.subject_bag_of_words(tokens, T.subject_dictionary(tokens)).collect()
+    assert sorted(tuple(r) for r in counts) == [(1, "news", 0, 6), (2, "news", 1, 1), (6, "", 0, 1)]
+
+
 def test_topic_terms_laws(spark, sf001):
     rows = T.subject_topic_terms_job(spark, sf001).collect()
     assert rows
