@@ -48,7 +48,7 @@ def test_an_article_is_cleaned_once(spark, sf001):
 
     tokens = T._tokens(spark, sf001)
     assert mentions(tokens, r"\p{Nd}") == mentions(tokens, "translate(") == 1  # digits go in cleaning, accents after it
-    assert mentions(T.subject_bag_of_words_job(spark, sf001), r"\p{Nd}") == 0  # it reads the written tokens
+    assert mentions(T.subject_bag_of_words_job(spark, sf001), "InMemoryRelation") > 0  # it reads the kept tokens
 
 
 def test_odd_articles_have_exact_tokens_and_counts(spark):
